@@ -34,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "cartflow",
         SparkSession.builder.appName(app_name)
         .master(master)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in SESSION_SETTINGS.items():

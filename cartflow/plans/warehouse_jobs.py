@@ -144,7 +144,7 @@ def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     rows = _day_rows(orders)
     pairs = rows.where(F.col("order_id").isNotNull()).select("order_day", "order_id").distinct()
     order_counts = pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("total_orders"))
-    state = _day_totals(rows).join(order_counts, "order_day", "left").select(
+    state = _null_safe_left(_day_totals(rows), order_counts, "order_day").select(
         "order_day", F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
         "usd_cents", "inr_cents", "usd_n")
     wh.replace(pairs, "daily_order_ids", partition_by=["order_day"])
@@ -166,9 +166,9 @@ def update_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
         touched, stored_pairs.order_day.eqNullSafe(touched.order_day), "left_semi")
     new_pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
                            & (pairs.order_id == seen.order_id), "left_anti").checkpoint()
-    delta = _day_totals(rows).join(
-        new_pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")),
-        "order_day", "left")
+    delta = _null_safe_left(
+        _day_totals(rows),
+        new_pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
     state = wh.table("daily_state")
     old = state.join(touched, state.order_day.eqNullSafe(touched.order_day), "left_semi")
     merged = (delta.alias("d").join(old.alias("o"), F.col("d.order_day").eqNullSafe(
@@ -184,6 +184,12 @@ def update_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     wh.append(new_pairs, "daily_order_ids", partition_by=["order_day"])
 
 
+def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` where a null key matches a null key (the null day is a day)."""
+    r = right.withColumnRenamed(key, "_k")
+    return left.join(r, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
+
+
 def _add(a: str, b: str):
     """Sum of two nullable cent totals; null only when both are null."""
     return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None).cast("long")).otherwise(
