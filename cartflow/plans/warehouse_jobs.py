@@ -139,6 +139,26 @@ def _day_totals(rows: DataFrame) -> DataFrame:
         F.count("usd").alias("usd_n"))
 
 
+# Stored state is partitioned by month of order day: a refresh reads and
+# rewrites only the months that received new rows, and a month-level layout
+# keeps the number of folders (and commit cost) small.  Order-id pairs of one
+# month are written by up to PAIR_FILES_PER_MONTH tasks, so a month holding a
+# large share of all orders does not fall to a single writer.
+PAIR_FILES_PER_MONTH = 4
+
+
+def _month(col: str = "order_day"):
+    return F.trunc(F.col(col), "month")
+
+
+def _by_month(df: DataFrame, spread: int = 1) -> DataFrame:
+    """Add the month partition column and cluster rows by it before writing."""
+    df = df.withColumn("order_month", _month())
+    if spread <= 1:
+        return df.repartition("order_month")
+    return df.repartition("order_month", F.pmod(F.xxhash64("order_id"), F.lit(spread)))
+
+
 def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     """First load of the daily state and of the (day, order id) pairs seen."""
     rows = _day_rows(orders)
@@ -147,41 +167,46 @@ def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     state = _null_safe_left(_day_totals(rows), order_counts, "order_day").select(
         "order_day", F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
         "usd_cents", "inr_cents", "usd_n")
-    wh.replace(pairs, "daily_order_ids", partition_by=["order_day"])
-    wh.replace(state, "daily_state", partition_by=["order_day"])
+    wh.replace(_by_month(pairs, PAIR_FILES_PER_MONTH), "daily_order_ids",
+               partition_by=["order_month"])
+    wh.replace(_by_month(state), "daily_state", partition_by=["order_month"])
 
 
 def update_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     """Fold newly landed rows into the stored daily state.
 
     New (day, order id) pairs are found with an anti-join against the pairs
-    stored for the touched days only; only the touched day partitions of the
-    state are rewritten.
+    stored for the touched months only (partition pruning).  Only days with
+    new rows change value, and only the month partitions holding them are
+    rewritten.
     """
     rows = _day_rows(orders)
     pairs = rows.where(F.col("order_id").isNotNull()).select("order_day", "order_id").distinct()
-    touched = rows.select("order_day").distinct()
+    months = rows.select(_month().alias("_m")).distinct()
     stored_pairs = wh.table("daily_order_ids")
-    seen = stored_pairs.join(
-        touched, stored_pairs.order_day.eqNullSafe(touched.order_day), "left_semi")
+    seen = stored_pairs.join(months, stored_pairs.order_month.eqNullSafe(months._m), "left_semi")
     new_pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
                            & (pairs.order_id == seen.order_id), "left_anti").checkpoint()
     delta = _null_safe_left(
         _day_totals(rows),
         new_pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
     state = wh.table("daily_state")
-    old = state.join(touched, state.order_day.eqNullSafe(touched.order_day), "left_semi")
-    merged = (delta.alias("d").join(old.alias("o"), F.col("d.order_day").eqNullSafe(
+    old = state.join(months, state.order_month.eqNullSafe(months._m), "left_semi").select(
+        "order_day", "total_orders", "usd_cents", "inr_cents", "usd_n")
+    updated = (delta.alias("d").join(old.alias("o"), F.col("d.order_day").eqNullSafe(
         F.col("o.order_day")), "left")
         .select(F.col("d.order_day").alias("order_day"),
                 (F.coalesce("o.total_orders", F.lit(0))
                  + F.coalesce("d.new_orders", F.lit(0))).alias("total_orders"),
                 _add("o.usd_cents", "d.usd_cents").alias("usd_cents"),
                 _add("o.inr_cents", "d.inr_cents").alias("inr_cents"),
-                (F.coalesce("o.usd_n", F.lit(0)) + F.col("d.usd_n")).alias("usd_n"))
-        .checkpoint())
-    wh.overwrite_partitions(merged, "daily_state", ["order_day"])
-    wh.append(new_pairs, "daily_order_ids", partition_by=["order_day"])
+                (F.coalesce("o.usd_n", F.lit(0)) + F.col("d.usd_n")).alias("usd_n")))
+    untouched = old.join(delta.select(F.col("order_day").alias("_d")),
+                         F.col("order_day").eqNullSafe(F.col("_d")), "left_anti")
+    merged = _by_month(updated.unionByName(untouched)).checkpoint()
+    wh.overwrite_partitions(merged, "daily_state", ["order_month"])
+    wh.append(_by_month(new_pairs, PAIR_FILES_PER_MONTH), "daily_order_ids",
+              partition_by=["order_month"])
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
