@@ -1,3 +1,5 @@
+-- Instants are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (polled_at AT TIME ZONE 'UTC' AS polled_at) FROM (
 WITH u AS (SELECT DISTINCT id FROM store_users WHERE id IS NOT NULL),
 p AS (SELECT DISTINCT id FROM store_products WHERE id IS NOT NULL),
 c AS (SELECT polled_at, count(*) AS carts, count(*) FILTER (WHERE len(products) = 0) AS empty_carts,
@@ -9,3 +11,4 @@ m AS (SELECT polled_at, count(*) FILTER (WHERE line.productId IS NULL OR line.pr
              AS unknown_product_lines FROM l GROUP BY polled_at)
 SELECT c.polled_at, carts, empty_carts, unknown_user_carts, lines, coalesce(unknown_product_lines, 0) AS unknown_product_lines
 FROM c LEFT JOIN m ON c.polled_at = m.polled_at
+) AS q

@@ -1,4 +1,6 @@
 -- Line totals round like Python's round(x, 2): printf rounds the exact binary value half to even.
+-- Instants are returned as UTC wall-clock timestamps.
+SELECT * REPLACE (polled_at AT TIME ZONE 'UTC' AS polled_at) FROM (
 WITH p AS (SELECT id, arg_min(title, pos) AS title, arg_min(category, pos) AS category, arg_min(price, pos) AS price
            FROM store_products WHERE id IS NOT NULL GROUP BY id),
 lines AS (
@@ -11,3 +13,4 @@ SELECT l.cart_id, l.polled_at, l.line_pos, l.product_id,
        l.quantity, coalesce(p.price, 0.0) AS unit_price_usd,
        CAST(printf('%.2f', l.quantity * coalesce(p.price, 0.0)) AS DOUBLE) AS total_price_usd
 FROM l LEFT JOIN p ON l.product_id = p.id
+) AS q
