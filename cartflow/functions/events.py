@@ -54,11 +54,28 @@ def _fields(base: str, strings: list[str], integers: list[str], numbers: list[st
     return [(kind, key, f"try_variant_get({base}, '$.{key}', 'variant')") for kind, key in typed]
 
 
+def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-element ``inline`` so each is evaluated once.
+
+    A filter on a column added by a plain projection is pushed below it with
+    the column's expression substituted, so a filter and a later projection
+    would each parse the body.  Filters are not pushed below a generator's
+    output, which makes it a barrier for these expensive columns.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select(*df.columns, F.inline(packed))
+
+
 def with_parsed(messages: DataFrame, data: str = "data") -> DataFrame:
     """Add ``_text`` (the body if it is valid UTF-8) and ``v`` (its parsed variant)."""
     text = F.col(data).cast("string")
-    return (messages.withColumn("_text", F.when(F.is_valid_utf8(text), text))
-            .withColumn("v", F.try_parse_json("_text")))
+    utf8 = F.when(F.is_valid_utf8(text), text)
+    return _computed_once(messages, _text=utf8, v=F.try_parse_json(utf8))
+
+
+def with_reason(messages: DataFrame, data: str = "data") -> DataFrame:
+    """Parse message bodies and add ``reason`` (null when the message can land)."""
+    return _computed_once(with_parsed(messages, data), reason=reason())
 
 
 def reason() -> Column:

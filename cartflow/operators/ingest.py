@@ -30,7 +30,7 @@ def dedupe_order_messages(messages: DataFrame) -> DataFrame:
 def parse_order_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages with ``reason`` (null when accepted) and parsed ``v``."""
     unique = messages.dropDuplicates(["message_id"])
-    return events.with_parsed(unique).withColumn("reason", events.reason())
+    return events.with_reason(unique)
 
 
 def reject_malformed_messages(messages: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def ingest_order_items(messages: DataFrame) -> DataFrame:
 def message_quality_summary(messages: DataFrame) -> DataFrame:
     """Five rows: distinct messages per outcome, plus redelivered copies."""
     per_id = dedupe_order_messages(messages)
-    parsed = events.with_parsed(per_id).withColumn("reason", events.reason())
+    parsed = events.with_reason(per_id)
     outcome = F.coalesce(F.col("reason"), F.lit("accepted"))
     counts = parsed.agg(
         *[F.count_if(outcome == o).alias(o) for o in OUTCOMES],
