@@ -39,3 +39,28 @@ def as_queue_messages(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().cast("string").alias("message_id"),
         F.current_timestamp().alias("publish_time"),
         F.encode("value", "UTF-8").alias("data"))
+
+
+def message_stream(spark: SparkSession, folder: str, fmt: str = "text",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """An unbounded read of order messages landed as files.
+
+    ``text`` folders hold one message body per line; a message id is the
+    file it came from plus a hash of the body, so re-reading a file yields
+    the same ids (a body repeated within one file counts as a redelivery).  ``parquet`` folders already carry message_id, publish_time
+    and data.  A broker source (for example Kafka's topic, partition and
+    offset) maps onto the same three columns.
+    """
+    from cartflow.sources.schemas import ORDER_MESSAGES
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fmt == "parquet":
+        return reader.schema(ORDER_MESSAGES).parquet(folder)
+    lines = reader.format("text").load(folder)
+    return lines.select(
+        F.concat(F.col("_metadata.file_path"), F.lit("#"),
+                 F.sha2(F.col("value"), 256)).alias("_key"),
+        F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.encode("value", "UTF-8").alias("data"),
+    ).select(F.col("_key").alias("message_id"), "publish_time", "data")
