@@ -188,7 +188,9 @@ def carts_to_daily_revenue(spark, data_dir):
 # --- models -------------------------------------------------------------------------
 
 def stg_orders(spark, data_dir):
-    return models.stg_orders(_t(spark, data_dir, "raw_orders"))
+    df = models.stg_orders(_t(spark, data_dir, "raw_orders"))
+    df.createOrReplaceTempView("stg_orders")
+    return df
 
 
 def stg_order_items(spark, data_dir):
