@@ -456,3 +456,11 @@ def product_recommendations(spark, data_dir):
 
 def daily_revenue_forecast(spark, data_dir):
     return forecast.daily_revenue_forecast(_t(spark, data_dir, "raw_orders"))
+
+
+def inr_conversion_audit(spark, data_dir):
+    return audits.inr_conversion_audit(_t(spark, data_dir, "raw_orders"))
+
+
+def repeat_purchase_rate(spark, data_dir):
+    return customers.repeat_purchase_rate(_t(spark, data_dir, "raw_orders"))

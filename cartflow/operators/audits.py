@@ -130,3 +130,22 @@ def cart_republish_summary(raw_orders: DataFrame) -> DataFrame:
                  F.count_distinct("total_amount_usd").alias("distinct_totals"),
                  F.min("ingested_at").alias("first_ingested"),
                  F.max("ingested_at").alias("last_ingested")))
+
+
+def inr_conversion_audit(raw_orders: DataFrame) -> DataFrame:
+    """Per USD-to-INR rate on landed headers: rows, distinct orders, revenue in both
+    currencies, and rows whose INR total is not the USD total times the rate.
+
+    Exposes orders converted with the fallback rate or a stale quote.  The
+    INR total derives from the unrounded USD sum, so a row counts as off only
+    when it differs from ``usd x rate`` by more than one cent per 100 USD.
+    """
+    expected = F.col("total_amount_usd") * F.col("currency_rate_usd_inr")
+    off = (F.abs(F.col("total_amount_inr") - expected)
+           > F.greatest(F.lit(0.01), F.abs(F.col("total_amount_usd")) * F.lit(0.0001)))
+    return (raw_orders.groupBy(F.col("currency_rate_usd_inr").alias("rate_usd_inr"))
+            .agg(F.count(F.lit(1)).alias("header_rows"),
+                 F.count_distinct("order_id").alias("orders"),
+                 money_sum("total_amount_usd").alias("revenue_usd"),
+                 money_sum("total_amount_inr").alias("revenue_inr"),
+                 F.count_if(off).alias("inconsistent_rows")))

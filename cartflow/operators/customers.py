@@ -124,3 +124,19 @@ def hourly_order_volume(raw_orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("header_rows"),
                  F.count_distinct("order_id").alias("orders"),
                  money_sum("total_amount_usd").alias("revenue_usd")))
+
+
+def repeat_purchase_rate(raw_orders: DataFrame) -> DataFrame:
+    """Per month of order date: active customers, how many had ordered in an
+    earlier month, and that share.
+
+    Customer months are reduced to distinct (user, month) rows before the
+    per-user window, so a customer contributes at most one row per month.
+    """
+    months = (_dated(raw_orders)
+              .select("user_id", F.trunc("order_day", "month").alias("order_month")).distinct())
+    first = F.min("order_month").over(Window.partitionBy("user_id"))
+    return (months.withColumn("_first", first).groupBy("order_month")
+            .agg(F.count(F.lit(1)).alias("active_customers"),
+                 F.count_if(F.col("order_month") > F.col("_first")).alias("returning_customers"))
+            .withColumn("repeat_share", F.col("returning_customers") / F.col("active_customers")))
