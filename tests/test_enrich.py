@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartflow import jobs
-from reference_python import build_events
+from plain_python import build_events
 
 
 def _table(folder, name):

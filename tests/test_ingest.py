@@ -9,7 +9,7 @@ import pytest
 
 from cartflow import jobs
 from cartflow.operators import ingest
-from reference_python import classify
+from plain_python import classify
 
 EVENT = {"order_id": "ORD-1-1704067200", "user_id": 1, "user_name": "ada lane",
          "user_email": "ada@example.com", "user_city": "Northport",
