@@ -84,6 +84,21 @@ def refresh_marts(raw_orders: DataFrame, raw_items: DataFrame, wh: Warehouse) ->
 
 # --- current-order snapshot -------------------------------------------------
 
+def partition_filter(values_df: DataFrame, column: str, partition_column: str):
+    """A filter on ``partition_column`` for the distinct values of ``column``.
+
+    The values are partition keys (bucket numbers or months), so the list
+    brought to the driver is bounded by the table's partition count, and a
+    literal ``IN`` filter lets the scan skip every other partition folder.
+    """
+    values = [r[0] for r in values_df.select(column).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(partition_column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(partition_column).isNull()
+    return cond
+
+
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -106,8 +121,7 @@ def merge_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snap
     """
     incoming = (history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
                 .withColumn("bucket", _bucket("order_id", buckets)))
-    touched = incoming.select("bucket").distinct()
-    stored = wh.table(name).join(touched, "bucket", "left_semi")
+    stored = wh.table(name).where(partition_filter(incoming, "bucket", "bucket"))
     both = stored.select(*ORDER_COLUMNS).unionByName(incoming.select(*ORDER_COLUMNS))
     merged = (history.dedupe_raw_orders(both).select(*ORDER_COLUMNS)
               .withColumn("bucket", _bucket("order_id", buckets))).checkpoint()
@@ -182,16 +196,14 @@ def update_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     """
     rows = _day_rows(orders)
     pairs = rows.where(F.col("order_id").isNotNull()).select("order_day", "order_id").distinct()
-    months = rows.select(_month().alias("_m")).distinct()
-    stored_pairs = wh.table("daily_order_ids")
-    seen = stored_pairs.join(months, stored_pairs.order_month.eqNullSafe(months._m), "left_semi")
+    touched = partition_filter(rows.select(_month().alias("_m")), "_m", "order_month")
+    seen = wh.table("daily_order_ids").where(touched)
     new_pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
                            & (pairs.order_id == seen.order_id), "left_anti").checkpoint()
     delta = _null_safe_left(
         _day_totals(rows),
         new_pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
-    state = wh.table("daily_state")
-    old = state.join(months, state.order_month.eqNullSafe(months._m), "left_semi").select(
+    old = wh.table("daily_state").where(touched).select(
         "order_day", "total_orders", "usd_cents", "inr_cents", "usd_n")
     updated = (delta.alias("d").join(old.alias("o"), F.col("d.order_day").eqNullSafe(
         F.col("o.order_day")), "left")
