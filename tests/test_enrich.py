@@ -109,3 +109,13 @@ def test_end_to_end_daily_revenue_matches_model_of_events(spark, sf0001):
         assert r.total_revenue_usd == d["usd"] / 100
         assert r.total_revenue_inr == d["inr"] / 100
         assert abs(r.avg_order_value_usd - d["usd"] / 100 / d["n"]) < 1e-9
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf0001", "odd"])
+def test_nested_items_match_plain_python(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    want = sorted(_event_key({"cart": e["order_id"].split("-")[1], "items": e["items"]})
+                  for e in _python_events(folder))
+    got = sorted(_event_key({"cart": str(r.cart_id), "items": [i.asDict() for i in r.items]})
+                 for r in jobs.nest_order_items(spark, folder).collect())
+    assert got == want
