@@ -49,7 +49,7 @@ def _kpi_top(spark, data_dir) -> DataFrame:
     return models.kpi_top_products(models.stg_order_items(_t(spark, data_dir, "raw_order_items")))
 
 
-def _lookups(spark, data_dir):
+def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (lookups.load_user_lookup(_t(spark, data_dir, "store_users")),
             lookups.load_product_lookup(_t(spark, data_dir, "store_products")),
             lookups.fx_inr_rate(_t(spark, data_dir, "fx_quotes")))
@@ -57,47 +57,47 @@ def _lookups(spark, data_dir):
 
 # --- lookups and enrichment ---------------------------------------------------
 
-def load_product_lookup(spark, data_dir):
+def load_product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.load_product_lookup(_t(spark, data_dir, "store_products"))
 
 
-def load_user_lookup(spark, data_dir):
+def load_user_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.load_user_lookup(_t(spark, data_dir, "store_users"))
 
 
-def fx_inr_rate(spark, data_dir):
+def fx_inr_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.fx_inr_rate(_t(spark, data_dir, "fx_quotes"))
 
 
-def fx_rate_history(spark, data_dir):
+def fx_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.fx_rate_history(_t(spark, data_dir, "fx_quotes"))
 
 
-def snapshot_duplicate_ids(spark, data_dir):
+def snapshot_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.snapshot_duplicate_ids(_t(spark, data_dir, "store_products"),
                                           _t(spark, data_dir, "store_users"))
 
 
-def explode_cart_lines(spark, data_dir):
+def explode_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.explode_cart_lines(_t(spark, data_dir, "cart_polls"))
 
 
-def price_cart_lines(spark, data_dir):
+def price_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.price_cart_lines(_t(spark, data_dir, "cart_polls"),
                                    lookups.load_product_lookup(_t(spark, data_dir, "store_products")))
 
 
-def nest_order_items(spark, data_dir):
+def nest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.nest_order_items(_t(spark, data_dir, "cart_polls"),
                                    lookups.load_product_lookup(_t(spark, data_dir, "store_products")))
 
 
-def build_order_events(spark, data_dir):
+def build_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     users, products, rate = _lookups(spark, data_dir)
     return enrich.build_order_events(_t(spark, data_dir, "cart_polls"), users, products, rate)
 
 
-def publish_order_messages(spark, data_dir):
+def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every event as one JSON line and return the messages as written."""
     wh = _warehouse(spark, "publish")
     msg_io.write_messages(msg_io.order_messages(build_order_events(spark, data_dir)),
@@ -105,7 +105,7 @@ def publish_order_messages(spark, data_dir):
     return msg_io.read_messages(spark, wh.path("messages"))
 
 
-def stream_enrich_carts(spark, data_dir):
+def stream_enrich_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer stream over the cart polls and return what it published."""
     users, products, rate = _lookups(spark, data_dir)
     wh = _warehouse(spark, "enrich-stream")
@@ -114,11 +114,11 @@ def stream_enrich_carts(spark, data_dir):
     return streams.read_published(spark, wh.path("messages"))
 
 
-def cart_snapshot_changes(spark, data_dir):
+def cart_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.cart_snapshot_changes(_t(spark, data_dir, "cart_polls"))
 
 
-def lookup_misses_per_poll(spark, data_dir):
+def lookup_misses_per_poll(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.lookup_misses_per_poll(_t(spark, data_dir, "cart_polls"),
                                          _t(spark, data_dir, "store_users"),
                                          _t(spark, data_dir, "store_products"))
@@ -126,33 +126,33 @@ def lookup_misses_per_poll(spark, data_dir):
 
 # --- ingest -----------------------------------------------------------------------
 
-def reject_malformed_messages(spark, data_dir):
+def reject_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_malformed_messages(_t(spark, data_dir, "order_messages"))
 
 
-def dedupe_order_messages(spark, data_dir):
+def dedupe_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.dedupe_order_messages(_t(spark, data_dir, "order_messages"))
 
 
-def message_quality_summary(spark, data_dir):
+def message_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.message_quality_summary(_t(spark, data_dir, "order_messages"))
 
 
-def ingest_orders(spark, data_dir):
+def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order stream into a new orders table and return its rows."""
     wh = _warehouse(spark, "ingest")
     wj.land_messages(ingest.parse_order_messages(_t(spark, data_dir, "order_messages")), wh)
     return streams.landed_orders(wh)
 
 
-def ingest_order_items(spark, data_dir):
+def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the order stream into a new order-items table and return its rows."""
     wh = _warehouse(spark, "ingest")
     wj.land_messages(ingest.parse_order_messages(_t(spark, data_dir, "order_messages")), wh)
     return streams.landed_order_items(wh)
 
 
-def stream_ingest_orders(spark, data_dir):
+def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ingest over the order messages; returns the orders table."""
     wh = _warehouse(spark, "ingest-stream")
     streams.stream_ingest_orders(stream_table(spark, data_dir, "order_messages"), wh,
@@ -160,21 +160,21 @@ def stream_ingest_orders(spark, data_dir):
     return streams.landed_orders(wh)
 
 
-def stream_daily_revenue(spark, data_dir):
+def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "daily-stream")
     streams.stream_daily_revenue(stream_table(spark, data_dir, "order_messages"), wh,
                                  wh.path("_checkpoint"))
     return streams.live_daily_revenue(wh)
 
 
-def stream_hourly_message_counts(spark, data_dir):
+def stream_hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "hourly-stream")
     streams.stream_hourly_message_counts(stream_table(spark, data_dir, "order_messages"), wh,
                                          wh.path("_checkpoint"))
     return wh.table("hourly_message_counts")
 
 
-def carts_to_daily_revenue(spark, data_dir):
+def carts_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: build events, publish them, land them, model and report by day."""
     wh = _warehouse(spark, "end-to-end")
     msg_io.write_messages(msg_io.order_messages(build_order_events(spark, data_dir)),
@@ -188,19 +188,19 @@ def carts_to_daily_revenue(spark, data_dir):
 
 # --- models -------------------------------------------------------------------------
 
-def stg_orders(spark, data_dir):
+def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     df = models.stg_orders(_t(spark, data_dir, "raw_orders"))
     df.createOrReplaceTempView("stg_orders")
     return df
 
 
-def stg_order_items(spark, data_dir):
+def stg_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     df = models.stg_order_items(_t(spark, data_dir, "raw_order_items"))
     df.createOrReplaceTempView("stg_order_items")
     return df
 
 
-def order_item_rollup(spark, data_dir):
+def order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.order_item_rollup(_t(spark, data_dir, "raw_order_items"))
 
 
@@ -222,88 +222,88 @@ def _stored(spark, data_dir, mart: str) -> DataFrame:
     return wh.table(mart)
 
 
-def fact_orders(spark, data_dir):
+def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "fact_orders")
 
 
-def dim_customers(spark, data_dir):
+def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "dim_customers")
 
 
-def dim_products(spark, data_dir):
+def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "dim_products")
 
 
-def kpi_daily_revenue(spark, data_dir):
+def kpi_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "kpi_daily_revenue").orderBy(F.col("order_day").desc_nulls_last())
 
 
-def kpi_top_products(spark, data_dir):
+def kpi_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "kpi_top_products").orderBy(
         F.col("total_revenue_usd").desc_nulls_last())
 
 
-def kpi_category_revenue(spark, data_dir):
+def kpi_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "kpi_category_revenue").orderBy(
         F.col("total_revenue_usd").desc_nulls_last())
 
 
-def refresh_marts(spark, data_dir):
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wj.refresh_marts(_t(spark, data_dir, "raw_orders"),
                             _t(spark, data_dir, "raw_order_items"), _warehouse(spark, "marts"))
 
 
 # --- analyses and dashboard ---------------------------------------------------------
 
-def top_customers(spark, data_dir):
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_customers(_fact(spark, data_dir))
 
 
-def category_revenue_share(spark, data_dir):
+def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.category_revenue_share(_kpi_category(spark, data_dir))
 
 
-def daily_revenue_growth(spark, data_dir):
+def daily_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.daily_revenue_growth(_kpi_daily(spark, data_dir))
 
 
-def city_order_value(spark, data_dir):
+def city_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.city_order_value(_fact(spark, data_dir))
 
 
-def popular_products(spark, data_dir):
+def popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.popular_products(_t(spark, data_dir, "raw_order_items"))
 
 
-def cumulative_revenue(spark, data_dir):
+def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.cumulative_revenue(_kpi_daily(spark, data_dir))
 
 
-def dashboard_scorecards(spark, data_dir):
+def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.dashboard_scorecards(_fact(spark, data_dir))
 
 
-def dashboard_revenue_by_category(spark, data_dir):
+def dashboard_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.dashboard_revenue_by_category(_kpi_category(spark, data_dir))
 
 
-def dashboard_top_products(spark, data_dir):
+def dashboard_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.dashboard_top_products(_kpi_top(spark, data_dir))
 
 
-def dashboard_daily_trend(spark, data_dir):
+def dashboard_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.dashboard_daily_trend(_kpi_daily(spark, data_dir))
 
 
-def weekly_revenue(spark, data_dir):
+def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.weekly_revenue(_fact(spark, data_dir))
 
 
-def moving_average_revenue(spark, data_dir):
+def moving_average_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.moving_average_revenue(_kpi_daily(spark, data_dir))
 
 
-def basket_size_distribution(spark, data_dir):
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.basket_size_distribution(_fact(spark, data_dir))
 
 
@@ -312,72 +312,72 @@ def _items_with_current_header(spark, data_dir, columns):
     return history.items_with_header(_t(spark, data_dir, "raw_order_items"), current, columns)
 
 
-def city_category_share(spark, data_dir):
+def city_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.city_category_share(_items_with_current_header(spark, data_dir, ["user_city"]))
 
 
-def revenue_rollup_cube(spark, data_dir):
+def revenue_rollup_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.revenue_rollup_cube(_items_with_current_header(spark, data_dir, ["user_city"]))
 
 
-def monthly_category_revenue(spark, data_dir):
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     items = _items_with_current_header(spark, data_dir, ["order_date"])
     return analyses.monthly_category_revenue(
         items.withColumn("order_date", parse_time(F.col("order_date"), "order_date")))
 
 
-def top_products_per_category(spark, data_dir):
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.top_products_per_category(_t(spark, data_dir, "raw_order_items"))
 
 
 # --- audits and history ---------------------------------------------------------------
 
-def raw_orders_quality_report(spark, data_dir):
+def raw_orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.raw_orders_quality_report(_t(spark, data_dir, "raw_orders"))
 
 
-def order_total_mismatches(spark, data_dir):
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.order_total_mismatches(_fact(spark, data_dir))
 
 
-def duplicate_order_ids(spark, data_dir):
+def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_order_ids(_t(spark, data_dir, "raw_orders"),
                                       _t(spark, data_dir, "raw_order_items"))
 
 
-def orphan_order_items(spark, data_dir):
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_order_items(_t(spark, data_dir, "raw_orders"),
                                      _t(spark, data_dir, "raw_order_items"))
 
 
-def orders_without_items(spark, data_dir):
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orders_without_items(_t(spark, data_dir, "raw_orders"),
                                        _t(spark, data_dir, "raw_order_items"))
 
 
-def late_processed_orders(spark, data_dir):
+def late_processed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_processed_orders(_t(spark, data_dir, "raw_orders"))
 
 
-def catalogue_price_drift(spark, data_dir):
+def catalogue_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.catalogue_price_drift(
         _t(spark, data_dir, "raw_order_items"),
         lookups.load_product_lookup(_t(spark, data_dir, "store_products")))
 
 
-def namesake_customer_groups(spark, data_dir):
+def namesake_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.namesake_customer_groups(_t(spark, data_dir, "raw_orders"))
 
 
-def cart_republish_summary(spark, data_dir):
+def cart_republish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cart_republish_summary(_t(spark, data_dir, "raw_orders"))
 
 
-def dedupe_raw_orders(spark, data_dir):
+def dedupe_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.dedupe_raw_orders(_t(spark, data_dir, "raw_orders"))
 
 
-def upsert_order_snapshot(spark, data_dir):
+def upsert_order_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load before the cutoff, then merge the later rows; returns the snapshot."""
     wh = _warehouse(spark, "snapshot")
     early, late = wj.split_by_processed(_t(spark, data_dir, "raw_orders"))
@@ -386,7 +386,7 @@ def upsert_order_snapshot(spark, data_dir):
     return wj.read_order_snapshot(wh)
 
 
-def incremental_daily_revenue(spark, data_dir):
+def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load before the cutoff, then fold in the later rows; returns the table."""
     wh = _warehouse(spark, "daily-incremental")
     early, late = wj.split_by_processed(_t(spark, data_dir, "raw_orders"))
@@ -395,72 +395,72 @@ def incremental_daily_revenue(spark, data_dir):
     return wj.read_daily_revenue(wh)
 
 
-def customer_city_history(spark, data_dir):
+def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_city_history(_t(spark, data_dir, "raw_orders"))
 
 
 # --- customers, sketches, baskets, forecasts ---------------------------------------------
 
-def daily_active_customers(spark, data_dir):
+def daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.daily_active_customers(_t(spark, data_dir, "raw_orders"))
 
 
-def customer_cohort_retention(spark, data_dir):
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_cohort_retention(_t(spark, data_dir, "raw_orders"))
 
 
-def customer_lifetime_spend(spark, data_dir):
+def customer_lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_lifetime_spend(_t(spark, data_dir, "raw_orders"))
 
 
-def customer_rfm(spark, data_dir):
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_rfm(_t(spark, data_dir, "raw_orders"))
 
 
-def customer_segments(spark, data_dir):
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_segments(_t(spark, data_dir, "raw_orders"))
 
 
-def hourly_order_volume(spark, data_dir):
+def hourly_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.hourly_order_volume(_t(spark, data_dir, "raw_orders"))
 
 
-def approx_distinct_customers_daily(spark, data_dir):
+def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_customers_daily(_t(spark, data_dir, "raw_orders"))
 
 
-def approx_order_value_quantiles(spark, data_dir):
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_order_value_quantiles(_t(spark, data_dir, "raw_orders"))
 
 
-def heavy_hitter_products(spark, data_dir):
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitter_products(_t(spark, data_dir, "raw_order_items"))
 
 
-def product_pair_counts(spark, data_dir):
+def product_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_pair_counts(_t(spark, data_dir, "raw_order_items"))
 
 
-def frequent_itemsets(spark, data_dir):
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_itemsets(_t(spark, data_dir, "raw_order_items"))
 
 
-def association_rules(spark, data_dir):
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.association_rules(frequent_itemsets(spark, data_dir))
 
 
-def product_recommendations(spark, data_dir):
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     current = history.dedupe_raw_orders(_t(spark, data_dir, "raw_orders"))
     return baskets.product_recommendations(_t(spark, data_dir, "raw_order_items"), current)
 
 
-def daily_revenue_forecast(spark, data_dir):
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_revenue_forecast(_t(spark, data_dir, "raw_orders"))
 
 
-def inr_conversion_audit(spark, data_dir):
+def inr_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.inr_conversion_audit(_t(spark, data_dir, "raw_orders"))
 
 
-def repeat_purchase_rate(spark, data_dir):
+def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_rate(_t(spark, data_dir, "raw_orders"))
