@@ -464,3 +464,7 @@ def inr_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_purchase_rate(_t(spark, data_dir, "raw_orders"))
+
+
+def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.message_delivery_lag(_t(spark, data_dir, "order_messages"))

@@ -78,3 +78,25 @@ def message_quality_summary(messages: DataFrame) -> DataFrame:
     labels = ", ".join(f"'{o}', `{o}`" for o in [*OUTCOMES, "redelivered"])
     return counts.select(F.expr(f"stack(5, {labels}) AS (outcome, messages)")).select(
         "outcome", F.coalesce(F.col("messages").cast("long"), F.lit(0)).alias("messages"))
+
+
+def message_delivery_lag(messages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC hour of publish time: accepted messages, how late they were published
+    after the producer stamped them (``ingested_at``), and how many were late.
+
+    Sizes the streaming trigger and shows when late orders reach the queue.
+    Quantiles are approximate (``percentile_approx``); counts and the maximum
+    are exact.  Messages whose ``ingested_at`` does not parse have no lag.
+    """
+    accepted = parse_order_messages(messages).where(F.col("reason").isNull())
+    ingested = F.expr("try_variant_get(v, '$.ingested_at', 'string')").try_cast("timestamp")
+    lag = (F.unix_micros("publish_time") - F.unix_micros(ingested)) / F.lit(1_000_000.0)
+    rows = accepted.select(F.date_trunc("hour", "publish_time").alias("publish_hour"),
+                           lag.alias("lag_seconds"))
+    return (rows.groupBy("publish_hour")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count_if(F.col("lag_seconds") > late_after_seconds).alias("late_messages"),
+                 F.max("lag_seconds").alias("max_lag_seconds"),
+                 F.percentile_approx("lag_seconds", [0.5, 0.99], 10000).alias("_q"))
+            .select("publish_hour", "messages", "late_messages", "max_lag_seconds",
+                    F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p99_lag_seconds")))

@@ -152,3 +152,30 @@ def test_forecast_covers_the_next_four_weeks(spark, sf001):
     last = max(r.order_day for r in jobs.kpi_daily_revenue(spark, sf001).collect() if r.order_day)
     assert [r.order_day for r in rows] == [last + dt.timedelta(days=i) for i in range(1, 29)]
     assert all(r.lower_usd <= r.forecast_usd <= r.upper_usd for r in rows)
+
+
+def test_message_delivery_lag(spark, odd):
+    from plain_python import classify
+    first = {}
+    for r in _rows(odd, "order_messages"):
+        first.setdefault(r["message_id"], r)
+    hours = collections.defaultdict(list)
+    for r in first.values():
+        reason, obj = classify(r["data"])
+        if reason is None:
+            hour = r["publish_time"].replace(minute=0, second=0, microsecond=0)
+            try:
+                lag = (r["publish_time"] - _parse(obj["ingested_at"])).total_seconds()
+            except (TypeError, ValueError, AttributeError):
+                lag = None
+            hours[hour.astimezone(dt.timezone.utc).replace(tzinfo=None)].append(lag)
+    got = {r.publish_hour: r for r in jobs.message_delivery_lag(spark, odd).collect()}
+    assert set(got) == set(hours)
+    for h, lags in hours.items():
+        r = got[h]
+        known = sorted(x for x in lags if x is not None)
+        assert r.messages == len(lags)
+        assert r.late_messages == sum(1 for x in known if x > 3600)
+        if known:
+            assert abs(r.max_lag_seconds - known[-1]) < 1e-6
+            assert known[0] - 1e-6 <= r.p50_lag_seconds <= known[-1] + 1e-6
