@@ -11,14 +11,16 @@ files it replaces.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.functions import events
 from cartflow.functions.money import cents
-from cartflow.functions.times import parse_time, utc_day
-from cartflow.operators import history, ingest, models
-from cartflow.sources.schemas import ORDER_COLUMNS
+from cartflow.functions.times import format_event_time, parse_time, utc_day
+from cartflow.operators import history, models
+from cartflow.sources.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
 from cartflow.sources.warehouse import Warehouse
 
 MART_ORDER = ["dim_customers", "dim_products", "fact_orders", "kpi_daily_revenue",
@@ -31,18 +33,33 @@ DEFAULT_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 def land_messages(parsed: DataFrame, wh: Warehouse, processed_at=None) -> None:
     """Append parsed messages to the raw tables and the quarantine.
 
-    The parsed batch is persisted so each message is parsed once for both
-    tables.  Items are written before headers, so a header never becomes
-    visible before its lines.
+    Each message is parsed once: the typed header, the typed item array and
+    the reason are written to a landing table in the warehouse, and the
+    three appends read that table.  A written table, unlike a cache, keeps
+    the parse result when executors are lost and does not hold a large
+    backfill in executor memory or local disk.  Items are written before
+    headers, so a header never becomes visible before its lines.  The
+    landing table is removed afterwards.
     """
-    parsed = parsed.persist()
+    stamp = processed_at if processed_at is not None else F.current_timestamp()
+    landing = f"_landing/{uuid.uuid4().hex}"
+    staged = parsed.select(
+        "message_id", "publish_time", "reason",
+        F.when(F.col("reason").isNotNull(), F.col("data")).alias("data"),
+        *events.header_columns("v"),
+        events.items_column("v").alias("items"),
+        format_event_time(stamp).alias("processed_at"))
+    wh.replace(staged, landing)
     try:
-        wh.append(ingest.order_item_rows(parsed), "order_items")
-        wh.append(ingest.order_rows(parsed, processed_at), "orders")
-        wh.append(parsed.where(F.col("reason").isNotNull())
+        rows = wh.table(landing)
+        accepted = rows.where(F.col("reason").isNull())
+        wh.append(accepted.select("order_id", F.inline("items")).select(*ORDER_ITEM_COLUMNS),
+                  "order_items")
+        wh.append(accepted.select(*ORDER_COLUMNS), "orders")
+        wh.append(rows.where(F.col("reason").isNotNull())
                   .select("message_id", "publish_time", "reason", "data"), "quarantine")
     finally:
-        parsed.unpersist()
+        wh.remove(landing)
 
 
 def register_staging_views(raw_orders: DataFrame, raw_items: DataFrame) -> tuple[DataFrame, DataFrame]:
