@@ -1,9 +1,9 @@
 """A folder of Parquet tables: the landed raw tables and the stored marts.
 
 Every table is a sub-folder.  ``replace`` overwrites a table whole;
-``append`` adds files; ``write_partition`` overwrites only the named
-partition, which makes a replayed streaming batch or a rerun of an
-incremental step idempotent.
+``append`` adds files; ``overwrite_partitions`` rewrites only the partitions
+present in the new rows, which keeps an incremental step from touching the
+rest of the table.
 """
 
 from __future__ import annotations
@@ -31,38 +31,29 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def write_partition(self, df: DataFrame, name: str, column: str, value) -> None:
-        """Overwrite one partition folder ``column=value`` of a table."""
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
-
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def _fs_path(self, name: str):
+        """(Hadoop file system, path) of a table folder, on whatever storage holds it."""
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return p.getFileSystem(sc._jsc.hadoopConfiguration()), p
+
     def remove(self, name: str) -> None:
         """Delete a table folder this job created (for example a landing table)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = p.getFileSystem(conf)
+        fs, p = self._fs_path(name)
         if fs.exists(p):
             fs.delete(p, True)
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        fs, p = self._fs_path(name)
+        return fs.exists(p)
 
     def table(self, name: str, schema=None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
-
-    def view(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """Register a table (or a DataFrame) as a temporary view under its name."""
-        df = df if df is not None else self.table(name)
-        df.createOrReplaceTempView(name)
-        return df
