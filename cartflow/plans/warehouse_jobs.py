@@ -122,20 +122,26 @@ def _bucket(col: str, buckets: int):
 
 def store_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snapshot",
                          buckets: int = 64) -> None:
-    """First load: the current row per order id, in hash buckets of order id."""
+    """First load: the current row per order id, in hash buckets of order id.
+
+    The bucket count is stored beside the table (``<name>_layout``); every
+    later merge reads it, because a row must always hash to the bucket it
+    was stored in.
+    """
     current = history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
     wh.replace(current.withColumn("bucket", _bucket("order_id", buckets)), name,
                partition_by=["bucket"])
+    wh.replace(wh.spark.range(1).select(F.lit(buckets).alias("buckets")), f"{name}_layout")
 
 
-def merge_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snapshot",
-                         buckets: int = 64) -> None:
+def merge_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snapshot") -> None:
     """Merge newly landed header rows into the snapshot by order id.
 
     Only buckets that receive new rows are read and rewritten.  A stored row
     is replaced when a new copy wins by the same rule as ``dedupe_raw_orders``;
     merging the same rows again changes nothing.
     """
+    buckets = wh.table(f"{name}_layout").first()["buckets"]
     incoming = (history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
                 .withColumn("bucket", _bucket("order_id", buckets)))
     stored = wh.table(name).where(partition_filter(incoming, "bucket", "bucket"))
