@@ -54,6 +54,9 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    if root and not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder; point it at the setting.
+        sc.setCheckpointDir(root)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
