@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cartflow.functions.money import cents, money_sum, sql_round2
 from cartflow.functions.text import is_blank
 from cartflow.functions.times import parse_time, try_parse_time, utc_day
+from cartflow.operators import joins
 from cartflow.operators.models import TIME_COLUMNS
 
 
@@ -69,7 +70,7 @@ def duplicate_order_ids(raw_orders: DataFrame, raw_items: DataFrame) -> DataFram
 def orphan_order_items(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
     """Item rows whose order id has no header (null ids form one row)."""
     headers = raw_orders.select("order_id").where(F.col("order_id").isNotNull())
-    return (raw_items.join(headers, "order_id", "left_anti").groupBy("order_id")
+    return (joins.left_anti(raw_items, headers, "order_id").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("item_rows"),
                  money_sum("total_price_usd").alias("revenue_usd")))
 

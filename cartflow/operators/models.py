@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.money import money_avg, money_sum
+from cartflow.operators import joins
 from cartflow.functions.times import parse_time, utc_day
 from cartflow.sources.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
 
@@ -49,7 +50,7 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     The rollup is aggregated before the join, which also fixes the fact's
     grain at one row per header row.  Headers without items keep nulls.
     """
-    return orders.join(order_item_rollup(items), "order_id", "left").select(*FACT_COLUMNS)
+    return joins.left_join(orders, order_item_rollup(items), "order_id").select(*FACT_COLUMNS)
 
 
 def dim_customers(orders: DataFrame) -> DataFrame:
