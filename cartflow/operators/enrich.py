@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.money import py_round2
 from cartflow.functions.times import format_event_time
+from cartflow.operators import joins
 
 ITEM_FIELDS = ["product_id", "product_title", "category", "quantity",
                "unit_price_usd", "total_price_usd"]
@@ -43,7 +44,7 @@ def _price(lines: DataFrame, product_lookup: DataFrame) -> DataFrame:
     """Attach title, category and price, with the producer's defaults."""
     lookup = product_lookup.select(
         F.col("id").alias("product_id"), "title", "category", "price")
-    priced = lines.join(lookup, "product_id", "left")
+    priced = joins.lookup_join(lines, lookup, "product_id")
     unit_price = F.coalesce(F.col("price"), F.lit(0.0))
     return priced.select(
         *[c for c in lines.columns if c not in ("product_id", "quantity")],
@@ -100,7 +101,7 @@ def build_order_events(carts: DataFrame, user_lookup: DataFrame,
     users = user_lookup.select(F.col("id").alias("userId"), "user_name",
                                "user_email", "user_city")
     rate_col = F.broadcast(rate.select(F.col("rate_usd_inr").alias("currency_rate_usd_inr")))
-    joined = nested.join(users, "userId", "left").crossJoin(rate_col)
+    joined = joins.lookup_join(nested, users, "userId").crossJoin(rate_col)
     unrounded = F.aggregate(
         "items", F.lit(0.0).cast("double"),
         lambda acc, i: F.when(i["total_price_usd"].isNull(), acc)
@@ -155,7 +156,7 @@ def lookup_misses_per_poll(carts: DataFrame, users: DataFrame,
         F.col("id").alias("userId"), F.lit(True).alias("_known")).distinct()
     product_ids = products.where(F.col("id").isNotNull()).select(
         F.col("id").alias("product_id"), F.lit(True).alias("_known")).distinct()
-    per_cart = (carts.join(user_ids, "userId", "left")
+    per_cart = (joins.lookup_join(carts, user_ids, "userId")
                 .groupBy("polled_at")
                 .agg(F.count(F.lit(1)).alias("carts"),
                      F.count_if(F.size("products") == 0).alias("empty_carts"),
@@ -163,7 +164,7 @@ def lookup_misses_per_poll(carts: DataFrame, users: DataFrame,
                      F.sum(F.size("products")).cast("long").alias("lines")))
     per_line = (carts.select("polled_at", F.explode("products").alias("line"))
                 .select("polled_at", F.col("line.productId").alias("product_id"))
-                .join(product_ids, "product_id", "left")
+                .transform(lambda lines: joins.lookup_join(lines, product_ids, "product_id"))
                 .groupBy("polled_at")
                 .agg(F.count_if(F.col("_known").isNull()).alias("unknown_product_lines")))
     return (per_cart.join(per_line, "polled_at", "left")

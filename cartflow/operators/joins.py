@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 NULL_SPREAD = 1024
 
 
+def _spread_key(df: DataFrame, key: str, row_hash, spread: int):
+    """The key, or for a null key a spread value of the key's own type."""
+    key_type = df.schema[key].dataType
+    return F.coalesce(F.col(key), F.pmod(row_hash, F.lit(spread)).cast(key_type))
+
+
 def _keyed(df: DataFrame, key: str, spread: int) -> DataFrame:
-    spread_value = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)).cast("string")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     return (df.withColumn("_key_is_null", F.col(key).isNull())
-            .withColumn("_key", F.coalesce(F.col(key), spread_value)))
+            .withColumn("_key", _spread_key(df, key, row_hash, spread)))
 
 
 def _right(right: DataFrame, key: str) -> DataFrame:
@@ -41,3 +47,28 @@ def left_anti(left: DataFrame, right: DataFrame, key: str, spread: int = NULL_SP
     joined = _keyed(left, key, spread).join(_right(right, key).select("_key_is_null", "_key"),
                                             ["_key_is_null", "_key"], "left_anti")
     return joined.drop("_key_is_null", "_key")
+
+
+def lookup_join(left: DataFrame, lookup: DataFrame, key: str, salt: int = 16) -> DataFrame:
+    """Left join to a lookup with one row per key, salted against hot keys.
+
+    One product or user may account for a large share of cart lines.  When
+    the lookup is too large to broadcast, a shuffle join would send all of
+    that key's rows to one task, and run-time skew splitting does not apply
+    because the lookup is an aggregate whose shuffle the join reuses.  Each
+    left row gets a salt from a hash of its columns, and the lookup is
+    repeated once per salt value, so a hot key is spread over ``salt``
+    tasks at the cost of ``salt`` copies of the (much smaller) lookup.
+    Null keys are spread the same way and never match.  A lookup small
+    enough to broadcast is still broadcast.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    keyed = (left.withColumn("_key_is_null", F.col(key).isNull())
+             .withColumn("_key", _spread_key(left, key, row_hash, NULL_SPREAD))
+             .withColumn("_salt", F.pmod(row_hash, F.lit(salt)).cast("int")))
+    copies = (lookup.where(F.col(key).isNotNull())
+              .withColumn("_key_is_null", F.lit(False))
+              .withColumnRenamed(key, "_key")
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1)))))
+    joined = keyed.join(copies, ["_key_is_null", "_key", "_salt"], "left")
+    return joined.drop("_key_is_null", "_key", "_salt")

@@ -37,3 +37,13 @@ def test_null_keys_are_spread(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert max(sizes) < 1.5 * 60000 / len(sizes)
+
+
+def test_lookup_join_matches_plain_join(spark):
+    left, right = _data(spark)
+    left = left.withColumn("order_id", F.col("order_id").cast("long"))
+    right = right.withColumn("order_id", F.col("order_id").cast("long"))
+    got = sorted((tuple(r) for r in joins.lookup_join(left, right, "order_id", salt=4).collect()), key=repr)
+    want = sorted((tuple(r) for r in left.join(right, "order_id", "left").collect()), key=repr)
+    assert got == want
+    assert joins.lookup_join(left, right, "order_id").schema == left.join(right, "order_id", "left").select(*left.columns, "w").schema
