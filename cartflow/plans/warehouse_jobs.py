@@ -121,13 +121,17 @@ def _bucket(col: str, buckets: int):
 
 
 def store_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snapshot",
-                         buckets: int = 64) -> None:
+                         buckets: int | None = None) -> None:
     """First load: the current row per order id, in hash buckets of order id.
 
-    The bucket count is stored beside the table (``<name>_layout``); every
-    later merge reads it, because a row must always hash to the bucket it
-    was stored in.
+    The bucket count defaults to the session's shuffle partition count, so
+    a cluster sized for large shuffles also gets buckets a merge can rewrite
+    a few at a time.  It is stored beside the table (``<name>_layout``);
+    every later merge reads it, because a row must always hash to the bucket
+    it was stored in.
     """
+    if buckets is None:
+        buckets = int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
     current = history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
     wh.replace(current.withColumn("bucket", _bucket("order_id", buckets)), name,
                partition_by=["bucket"])
