@@ -42,14 +42,15 @@ def as_queue_messages(lines: DataFrame) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, folder: str, fmt: str = "text",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = 1000) -> DataFrame:
     """An unbounded read of order messages landed as files.
 
     ``text`` folders hold one message body per line; a message id is the
     file it came from plus a hash of the body, so re-reading a file yields
     the same ids (a body repeated within one file counts as a redelivery).  ``parquet`` folders already carry message_id, publish_time
     and data.  A broker source (for example Kafka's topic, partition and
-    offset) maps onto the same three columns.
+    offset) maps onto the same three columns.  ``max_files_per_trigger``
+    bounds each micro-batch, also when a stream starts with a backlog.
     """
     from cartflow.sources.schemas import ORDER_MESSAGES
     reader = spark.readStream

@@ -28,8 +28,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+# Files per micro-batch: bounds what one batch parses, persists and writes,
+# also when a stream starts with a large backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A table read as a stream: every new file in its folder is new rows.
 
     A table stored as a single file is streamed from the data folder with a
