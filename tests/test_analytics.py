@@ -179,3 +179,36 @@ def test_message_delivery_lag(spark, odd):
         if known:
             assert abs(r.max_lag_seconds - known[-1]) < 1e-6
             assert known[0] - 1e-6 <= r.p50_lag_seconds <= known[-1] + 1e-6
+
+
+def test_recommendations_find_held_out_purchases(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cartflow.operators import baskets, history
+    from cartflow.sources.tables import read_table
+    items = read_table(spark, sf001, "raw_order_items")
+    current = history.dedupe_raw_orders(read_table(spark, sf001, "raw_orders"))
+    held = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
+    train_items = items.where(~held | F.col("order_id").isNull())
+    test_items = items.where(held)
+    recs = baskets.product_recommendations(train_items, current).where(~F.col("already_bought"))
+    owners = current.select("order_id", "user_id").where(F.col("user_id").isNotNull())
+    bought_train = {(r.user_id, r.product_id) for r in
+                    train_items.join(owners, "order_id").select("user_id", "product_id").collect()}
+    new = collections.defaultdict(set)
+    for r in test_items.join(owners, "order_id").select("user_id", "product_id").collect():
+        if r.product_id is not None and (r.user_id, r.product_id) not in bought_train:
+            new[r.user_id].add(r.product_id)
+    by_user = collections.defaultdict(set)
+    for r in recs.collect():
+        by_user[r.user_id].add(r.product_id)
+    products = {r.product_id for r in items.select("product_id").distinct().collect() if r.product_id is not None}
+    hits = guesses = 0
+    chance = []
+    for user, wanted in new.items():
+        if user in by_user:
+            hits += len(by_user[user] & wanted)
+            guesses += len(by_user[user])
+            unbought = len(products) - sum(1 for p in products if (user, p) in bought_train)
+            chance.append(len(wanted) / max(1, unbought))
+    assert guesses and hits / guesses > 1.5 * (sum(chance) / len(chance))
