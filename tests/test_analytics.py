@@ -212,3 +212,25 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
             unbought = len(products) - sum(1 for p in products if (user, p) in bought_train)
             chance.append(len(wanted) / max(1, unbought))
     assert guesses and hits / guesses > 1.5 * (sum(chance) / len(chance))
+
+
+def test_forecast_on_held_out_weeks_is_no_worse_than_the_mean(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cartflow.operators import forecast
+    from cartflow.sources.tables import read_table
+    raw = read_table(spark, sf001, "raw_orders")
+    series = {r.order_day: r.revenue_usd for r in forecast.daily_revenue_series(raw).collect()}
+    last = max(series)
+    cutoff = last - dt.timedelta(days=28)
+    day = F.to_date(F.col("order_date").try_cast("timestamp"))
+    train = raw.where(day <= F.lit(cutoff))
+    train_days = [v for d, v in series.items() if d <= cutoff]
+    mean = sum(train_days) / len(train_days)
+    pred = {r.order_day: r.forecast_usd for r in forecast.daily_revenue_forecast(train).collect()}
+    actual = {d: v for d, v in series.items() if d > cutoff}
+    common = [d for d in actual if d in pred]
+    assert len(common) >= 20
+    mae = sum(abs(pred[d] - actual[d]) for d in common) / len(common)
+    naive = sum(abs(mean - actual[d]) for d in common) / len(common)
+    assert mae <= 1.25 * naive
