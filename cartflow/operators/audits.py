@@ -16,33 +16,29 @@ from cartflow.operators.models import TIME_COLUMNS
 def raw_orders_quality_report(raw_orders: DataFrame) -> DataFrame:
     """One row per column: nulls, blanks, unparseable times, negatives, distinct values.
 
-    All counts come from a single aggregation over one scan of the table and
-    are then turned into rows with ``stack``.
+    Each column is profiled by its own aggregate over a scan of that column
+    alone, and the eleven one-row results are unioned.  With one exact
+    distinct count per aggregate, no aggregate has to expand every row once
+    per distinct count, and each scan reads one column.
     """
-    aggs, cols = [], raw_orders.schema.fields
-    for f in cols:
+    zero = F.lit(0).cast("long")
+    rows = []
+    for f in raw_orders.schema.fields:
         c = F.col(f.name)
         is_text = isinstance(f.dataType, T.StringType)
         is_number = isinstance(f.dataType, T.NumericType)
-        zero = F.lit(0).cast("long")
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__null"),
-            (F.count_if(is_blank(c)) if is_text else zero).alias(f"{f.name}__blank"),
+        rows.append(raw_orders.select(f.name).agg(
+            F.lit(f.name).alias("column_name"),
+            F.count_if(c.isNull()).alias("null_rows"),
+            (F.count_if(is_blank(c)) if is_text else zero).alias("blank_rows"),
             (F.count_if(c.isNotNull() & try_parse_time(c).isNull())
-             if f.name in TIME_COLUMNS else zero).alias(f"{f.name}__badtime"),
-            (F.count_if(c < 0) if is_number else zero).alias(f"{f.name}__neg"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    wide = raw_orders.agg(*aggs)
-    parts = ", ".join(
-        f"'{f.name}', `{f.name}__null`, `{f.name}__blank`, `{f.name}__badtime`, "
-        f"`{f.name}__neg`, `{f.name}__distinct`" for f in cols)
-    stacked = wide.select(F.expr(
-        f"stack({len(cols)}, {parts}) AS (column_name, null_rows, blank_rows, "
-        f"bad_time_rows, negative_rows, distinct_values)"))
-    return stacked.select("column_name", *[
-        F.col(c).cast("long").alias(c) for c in
-        ["null_rows", "blank_rows", "bad_time_rows", "negative_rows", "distinct_values"]])
+             if f.name in TIME_COLUMNS else zero).alias("bad_time_rows"),
+            (F.count_if(c < 0) if is_number else zero).alias("negative_rows"),
+            F.count_distinct(c).alias("distinct_values")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
 
 
 def order_total_mismatches(fact: DataFrame) -> DataFrame:
