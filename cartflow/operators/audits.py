@@ -107,11 +107,12 @@ def catalogue_price_drift(raw_items: DataFrame, product_lookup: DataFrame) -> Da
 
 def namesake_customer_groups(raw_orders: DataFrame) -> DataFrame:
     """(user_name, user_city) groups that merge two or more user ids."""
+    ids = F.array_sort(F.collect_set("user_id"))
     return (raw_orders.groupBy("user_name", "user_city")
-            .agg(F.count_distinct("user_id").alias("user_ids"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.array_sort(F.collect_set("user_id")).alias("user_id_list"))
-            .where(F.col("user_ids") >= 2))
+            .agg(ids.alias("user_id_list"), F.count_distinct("order_id").alias("orders"))
+            .where(F.size("user_id_list") >= 2)
+            .select("user_name", "user_city", F.size("user_id_list").cast("long").alias("user_ids"),
+                    "orders", "user_id_list"))
 
 
 def cart_republish_summary(raw_orders: DataFrame) -> DataFrame:
