@@ -180,11 +180,13 @@ def _day_totals(rows: DataFrame) -> DataFrame:
         F.count("usd").alias("usd_n"))
 
 
-# Stored state is partitioned by month of order day: a refresh reads and
-# rewrites only the months that received new rows, and a month-level layout
-# keeps the number of folders (and commit cost) small.  Order-id pairs of one
-# month are written by up to PAIR_FILES_PER_MONTH tasks, so a month holding a
-# large share of all orders does not fall to a single writer.
+# Each refresh run writes its own partitions: the per-day changes it makes
+# (``daily_deltas/run=<n>``) and the (day, order id) pairs it saw first
+# (``daily_order_ids/run=<n>/order_month=<m>``).  A run writes rows only for
+# days that have new rows, rerunning a run replaces exactly its own output,
+# and the daily table is the sum of all runs' changes.  Pairs of one month are
+# written by up to PAIR_FILES_PER_MONTH tasks, so a month holding a large
+# share of all orders does not fall to a single writer.
 PAIR_FILES_PER_MONTH = 4
 
 
@@ -192,60 +194,41 @@ def _month(col: str = "order_day"):
     return F.trunc(F.col(col), "month")
 
 
-def _by_month(df: DataFrame, spread: int = 1) -> DataFrame:
-    """Add the month partition column and cluster rows by it before writing."""
-    df = df.withColumn("order_month", _month())
-    if spread <= 1:
-        return df.repartition("order_month")
-    return df.repartition("order_month", F.pmod(F.xxhash64("order_id"), F.lit(spread)))
+def refresh_daily_revenue(orders: DataFrame, wh: Warehouse, run: int) -> None:
+    """Fold one run's newly landed header rows into the daily revenue state.
 
-
-def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
-    """First load of the daily state and of the (day, order id) pairs seen."""
-    rows = _day_rows(orders)
-    pairs = rows.where(F.col("order_id").isNotNull()).select("order_day", "order_id").distinct()
-    order_counts = pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("total_orders"))
-    state = _null_safe_left(_day_totals(rows), order_counts, "order_day").select(
-        "order_day", F.coalesce("total_orders", F.lit(0)).alias("total_orders"),
-        "usd_cents", "inr_cents", "usd_n")
-    wh.replace(_by_month(pairs, PAIR_FILES_PER_MONTH), "daily_order_ids",
-               partition_by=["order_month"])
-    wh.replace(_by_month(state), "daily_state", partition_by=["order_month"])
-
-
-def update_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
-    """Fold newly landed rows into the stored daily state.
-
-    New (day, order id) pairs are found with an anti-join against the pairs
-    stored for the touched months only (partition pruning).  Only days with
-    new rows change value, and only the month partitions holding them are
-    rewritten.
+    Runs are numbered in landing order.  An order id counts as new on a day
+    unless an earlier run already saw it there; that check reads only the
+    stored pairs of the months this run touches (a literal partition filter).
+    Rerunning run ``n`` with the same rows overwrites run ``n``'s partitions
+    and so changes nothing.
     """
-    rows = _day_rows(orders)
-    pairs = rows.where(F.col("order_id").isNotNull()).select("order_day", "order_id").distinct()
-    touched = partition_filter(rows.select(_month().alias("_m")), "_m", "order_month")
-    seen = wh.table("daily_order_ids").where(touched)
-    new_pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
-                           & (pairs.order_id == seen.order_id), "left_anti").checkpoint()
+    rows = _day_rows(orders).withColumn("order_month", _month())
+    pairs = (rows.where(F.col("order_id").isNotNull())
+             .select("order_month", "order_day", "order_id").distinct())
+    if wh.exists("daily_order_ids"):
+        touched = partition_filter(rows, "order_month", "order_month")
+        seen = wh.table("daily_order_ids").where((F.col("run") < run) & touched)
+        pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
+                           & (pairs.order_id == seen.order_id), "left_anti")
+    pairs = pairs.checkpoint()
     delta = _null_safe_left(
         _day_totals(rows),
-        new_pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
-    old = wh.table("daily_state").where(touched).select(
-        "order_day", "total_orders", "usd_cents", "inr_cents", "usd_n")
-    updated = (delta.alias("d").join(old.alias("o"), F.col("d.order_day").eqNullSafe(
-        F.col("o.order_day")), "left")
-        .select(F.col("d.order_day").alias("order_day"),
-                (F.coalesce("o.total_orders", F.lit(0))
-                 + F.coalesce("d.new_orders", F.lit(0))).alias("total_orders"),
-                _add("o.usd_cents", "d.usd_cents").alias("usd_cents"),
-                _add("o.inr_cents", "d.inr_cents").alias("inr_cents"),
-                (F.coalesce("o.usd_n", F.lit(0)) + F.col("d.usd_n")).alias("usd_n")))
-    untouched = old.join(delta.select(F.col("order_day").alias("_d")),
-                         F.col("order_day").eqNullSafe(F.col("_d")), "left_anti")
-    merged = _by_month(updated.unionByName(untouched)).checkpoint()
-    wh.overwrite_partitions(merged, "daily_state", ["order_month"])
-    wh.append(_by_month(new_pairs, PAIR_FILES_PER_MONTH), "daily_order_ids",
-              partition_by=["order_month"])
+        pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(PAIR_FILES_PER_MONTH))
+    (pairs.repartition("order_month", spread).write.mode("overwrite")
+     .partitionBy("order_month").parquet(f"{wh.path('daily_order_ids')}/run={run}"))
+    delta.coalesce(1).write.mode("overwrite").parquet(f"{wh.path('daily_deltas')}/run={run}")
+
+
+def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
+    """First load of the daily revenue state (run 1)."""
+    refresh_daily_revenue(orders, wh, run=1)
+
+
+def update_daily_revenue(orders: DataFrame, wh: Warehouse, run: int = 2) -> None:
+    """A later load: only days with new rows change."""
+    refresh_daily_revenue(orders, wh, run=run)
 
 
 def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -254,16 +237,14 @@ def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(r, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
 
 
-def _add(a: str, b: str):
-    """Sum of two nullable cent totals; null only when both are null."""
-    return F.when(F.col(a).isNull() & F.col(b).isNull(), F.lit(None).cast("long")).otherwise(
-        F.coalesce(F.col(a), F.lit(0)) + F.coalesce(F.col(b), F.lit(0)))
-
-
 def read_daily_revenue(wh: Warehouse) -> DataFrame:
-    """The stored daily state as kpi_daily_revenue's columns, newest day first."""
-    s = wh.table("daily_state")
-    return s.select(
+    """The daily table in kpi_daily_revenue's columns: all runs' changes summed, newest day first."""
+    d = wh.table("daily_deltas")
+    per_day = d.groupBy("order_day").agg(
+        F.sum(F.coalesce("new_orders", F.lit(0))).alias("total_orders"),
+        F.sum("usd_cents").alias("usd_cents"), F.sum("inr_cents").alias("inr_cents"),
+        F.sum("usd_n").alias("usd_n"))
+    return per_day.select(
         F.col("order_day").cast("date").alias("order_day"),
         F.col("total_orders").cast("long").alias("total_orders"),
         (F.col("usd_cents") / F.lit(100.0)).alias("total_revenue_usd"),

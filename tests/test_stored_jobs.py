@@ -57,3 +57,22 @@ def test_producer_stream_restart_adds_nothing(spark, sf0001, tmp_path):
     got = sorted(r.order_id for r in streams.read_published(spark, out).collect())
     want = sorted(r.order_id for r in jobs.build_order_events(spark, sf0001).collect())
     assert got == want
+
+
+def test_incremental_refresh_rerun_changes_nothing(spark, odd, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "daily"))
+    raw = read_table(spark, odd, "raw_orders")
+    early, late = wj.split_by_processed(raw)
+    wj.store_daily_revenue(early, wh)
+    first = sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr)
+    wj.store_daily_revenue(early, wh)
+    assert sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr) == first
+    wj.update_daily_revenue(late, wh)
+    once = sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr)
+    wj.update_daily_revenue(late, wh)
+    assert sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr) == once
+    from cartflow.operators import models
+    whole = sorted((tuple(r) for r in models.kpi_daily_revenue(
+        models.stg_orders(raw).select("order_id", "order_date", "total_amount_usd",
+                                      "total_amount_inr")).collect()), key=repr)
+    assert once == whole
