@@ -181,13 +181,15 @@ def test_message_delivery_lag(spark, odd):
             assert known[0] - 1e-6 <= r.p50_lag_seconds <= known[-1] + 1e-6
 
 
-def test_recommendations_find_held_out_purchases(spark, sf001):
+def test_recommendations_find_held_out_purchases(spark, sf01):
+    """Trained without a fifth of the orders, recommendations hit those orders' new
+    products at least twice as often as guessing among unbought products."""
     from pyspark.sql import functions as F
 
     from cartflow.operators import baskets, history
     from cartflow.sources.tables import read_table
-    items = read_table(spark, sf001, "raw_order_items")
-    current = history.dedupe_raw_orders(read_table(spark, sf001, "raw_orders"))
+    items = read_table(spark, sf01, "raw_order_items")
+    current = history.dedupe_raw_orders(read_table(spark, sf01, "raw_orders"))
     held = F.pmod(F.xxhash64("order_id"), F.lit(5)) == 0
     train_items = items.where(~held | F.col("order_id").isNull())
     test_items = items.where(held)
@@ -211,7 +213,7 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
             guesses += len(by_user[user])
             unbought = len(products) - sum(1 for p in products if (user, p) in bought_train)
             chance.append(len(wanted) / max(1, unbought))
-    assert guesses and hits / guesses > 1.5 * (sum(chance) / len(chance))
+    assert guesses and hits / guesses > 2 * (sum(chance) / len(chance))
 
 
 def test_forecast_on_held_out_weeks_is_no_worse_than_the_mean(spark, sf001):
@@ -234,3 +236,19 @@ def test_forecast_on_held_out_weeks_is_no_worse_than_the_mean(spark, sf001):
     mae = sum(abs(pred[d] - actual[d]) for d in common) / len(common)
     naive = sum(abs(mean - actual[d]) for d in common) / len(common)
     assert mae <= 1.25 * naive
+
+
+def test_recommendations_with_ids_beyond_int_range(spark):
+    from cartflow.operators import baskets
+    big = 10 ** 12
+    # Made-up orders: two customers with 64-bit ids sharing tastes.
+    items = spark.createDataFrame(
+        [(f"o{i}", big + p, "t", "c", 1, 1.0, 1.0)
+         for i, prods in enumerate([[1, 2, 3], [1, 2], [2, 3], [1, 3], [4]]) for p in prods],
+        "order_id string, product_id bigint, product_title string, category string, "
+        "quantity bigint, unit_price_usd double, total_price_usd double")
+    orders = spark.createDataFrame([(f"o{i}", big * 5 + (i % 2)) for i in range(5)],
+                                   "order_id string, user_id bigint")
+    recs = baskets.product_recommendations(items, orders, k=3).collect()
+    assert {r.user_id for r in recs} == {big * 5, big * 5 + 1}
+    assert {r.product_id for r in recs} <= {big + p for p in range(1, 5)}
