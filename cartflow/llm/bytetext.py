@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 # Byte classes.  Every byte of a non-ASCII character is 0x80 or higher.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -103,6 +103,12 @@ def append(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*kept.values(), *added.values()], names=[*kept, *added])
 
 
+def bounded_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with Arrow batches kept to a few megabytes so that Python workers stay small."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return docs
+
+
 def map_text(docs: DataFrame, added: str, run) -> DataFrame:
     """``docs`` with columns (a DDL string) that ``run(batch) -> dict`` computes per Arrow batch."""
     fields = T.StructType.fromDDL(added)
@@ -111,4 +117,4 @@ def map_text(docs: DataFrame, added: str, run) -> DataFrame:
         for batch in batches:
             yield append(batch, run(batch))
 
-    return docs.mapInArrow(each, with_columns(docs.schema, fields))
+    return bounded_batches(docs).mapInArrow(each, with_columns(docs.schema, fields))

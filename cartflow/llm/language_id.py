@@ -105,7 +105,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([v.tobytes() for v in found], pa.binary())], ["lang", "vector"])
 
-    rows = chosen.select(F.col(lang).alias("lang"), text).mapInArrow(vectors, "lang string, vector binary").toArrow()
+    rows = bytetext.bounded_batches(chosen).select(F.col(lang).alias("lang"), text).mapInArrow(vectors, "lang string, vector binary").toArrow()
     names = np.array(rows.column("lang").to_pylist(), object)
     x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float16).reshape(-1, DIMENSIONS)
     order = sorted(range(len(names)), key=lambda i: (names[i], x[i].tobytes()))

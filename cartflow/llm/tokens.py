@@ -162,5 +162,5 @@ def pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str
                      pa.array(start), pa.array(size), column], names=[key, "piece", "start", "length", "ids"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(
+    return bytetext.bounded_batches(docs).select(key, text).mapInArrow(
         each, f"`{key}` {kind}, piece int, start bigint, length bigint, ids binary")
