@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow import config
-from cartflow.llm import decontaminate, language_id, line_dedup, packing, simhash_dedup, tokens
+from cartflow.llm import (decontaminate, fingerprints, language_id, line_dedup, packing, pii, ppm, quality,
+                          simhash_dedup, tokens, warc)
 from cartflow.sources.tables import table_path
 
 
@@ -77,3 +78,61 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of up to 1,024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _remainder(7) == 2)
+    return ppm.score(docs, ~F.col("held_out"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out from training."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.train(docs, _table(spark, data_dir, "labels").where(_remainder(5) != 0))
+    return quality.score(docs, model).select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, which ends with the next document's start.
+
+    The likeness of the two, and of the document and the next one, shows how
+    far the fingerprints tell partial copies from unrelated texts.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = fingerprints.with_next(fingerprints.add_sketch(docs, "text", "sketch"), "doc_id", ["text", "sketch"])
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    pairs = pairs.select("doc_id", n.cast("bigint").alias("n_chars"), "sketch", "next_sketch", F.concat(
+        F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
+    found = fingerprints.add_sketch(pairs, "edited", "edited_sketch")
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of identifiers by kind and the places of all."""
+    found = pii.find(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    every, plain = F.col("pii"), F.filter("pii", lambda s: ~s["disguised"])
+    return found.select("doc_id", *[pii.count(every, kind).alias(f"n_{kind}") for kind in pii.KINDS],
+                        F.sha2(pii.listed(plain), 256).alias("base_sha256"), pii.listed(every).alias("spans"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back, with digests of what was read."""
+    pages = _table(spark, data_dir, "pages")
+    warc.register(spark)
+    folder = config.run_folder(spark, "archives")
+    warc.page_records(pages).write.format("warc").mode("append").save(folder)
+    read = spark.read.format("warc").load(folder)
+    revisit = F.col("record_type") == "revisit"
+    key = pages.schema["page_id"].dataType
+    return read.select(
+        F.col("record_id").cast(key).alias("page_id"),
+        F.when(revisit, F.col("payload_length")).otherwise(F.length("payload")).cast("bigint").alias("payload_bytes"),
+        F.when(revisit, F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast(key).alias("refers_to"))

@@ -51,8 +51,9 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("boilerplate"), F.xxhash64(x)))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*columns).withColumnRenamed("boilerplate", "__boilerplate").join(
-        found, F.col(site) == F.col("__site"), "left")
+    # The second key makes Spark shuffle the grouped side again; only then can it split a large site at run time.
+    same_site = (F.col(site) == F.col("__site")) & (F.xxhash64(site) == F.xxhash64("__site"))
+    joined = docs.select(*columns).withColumnRenamed("boilerplate", "__boilerplate").join(found, same_site, "left")
     cleaned = joined.withColumn("__kept", F.when(F.col("boilerplate").isNotNull(), kept))
     changed = F.when(F.col("__kept").isNotNull(), F.size(lines) - F.size("__kept")).otherwise(0)
     return cleaned.select(

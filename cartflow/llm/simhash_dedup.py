@@ -147,7 +147,10 @@ def links(prints: DataFrame, bits: int, shard_rows: int = SHARD_ROWS) -> DataFra
     dealt = prints.select("simhash", F.explode(keys).alias("shard"))
     sizes = dealt.groupBy("shard").agg(F.count("*").alias("n")).where("n > 1")
     chunks = F.ceil(F.col("n") / shard_rows).cast("int")
-    pairs = (dealt.join(sizes, "shard")
+    # The second key makes Spark shuffle the grouped side again; only then can it split a large shard at run time.
+    sizes = sizes.withColumnRenamed("shard", "own")
+    same_shard = (F.col("shard") == F.col("own")) & (F.xxhash64("shard") == F.xxhash64("own"))
+    pairs = (dealt.join(sizes, same_shard)
              .select("simhash", "shard", F.pmod(F.xxhash64("simhash", F.lit(1)), chunks).cast("int").alias("c"),
                      F.explode(F.sequence(F.lit(0), chunks - 1)).alias("d"))
              .select("simhash", F.xxhash64("shard", F.least("c", "d"), F.greatest("c", "d")).alias("part")))
