@@ -23,7 +23,8 @@ from cartflow import config
 from cartflow.llm import bytetext
 
 ORDER = 5           # bytes of context
-MAX_NODES = 3 << 19  # trie nodes per order, and frequent words, that a Python worker holds
+MAX_NODES = 3 << 19  # trie nodes per order that a Python worker holds
+MAX_WORDS = 1 << 20  # a word is frequent if it makes up 1 / MAX_WORDS of the corpus
 _WORD = 100         # marks word counts beside the n-grams' orders
 _END = b"\n"        # ends a text and fills the context of its start; no word contains it
 _FLUSH = 2_000_000
@@ -200,19 +201,19 @@ class Trie:
         return found
 
 
-def _least_count(counts: DataFrame, most: int) -> dict[int, int]:
-    """Per kind, the least count that at most ``most`` keys reach, from a histogram of bounded size."""
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The least count that at most ``most`` keys of any kind reach, from a histogram of bounded size."""
     step = F.floor(F.log2("n") * 8).alias("step")
     rows = counts.groupBy("kind", step).agg(F.count("*").alias("keys"), F.min("n").alias("least")).collect()
-    least: dict[int, int] = {}
+    least = 1
     for kind in {r.kind for r in rows}:
-        total = 0
+        total, reached = 0, 2**62
         for r in sorted((r for r in rows if r.kind == kind), key=lambda r: -r.step):
             total += r.keys
             if total > most:
+                least = max(least, reached)
                 break
-            least[kind] = r.least
-        least.setdefault(kind, 2**62)
+            reached = r.least
     return least
 
 
@@ -223,7 +224,8 @@ def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], rows.column("n").to_numpy()[order]
 
 
-def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = MAX_NODES) -> DataFrame:
+def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = MAX_NODES,
+          max_words: int = MAX_WORDS) -> DataFrame:
     """``docs`` without its text, plus the scores of a model that learns from the rows where ``train`` holds.
 
     Adds n_tokens (words and the end), n_known, train_tokens, base_score and
@@ -242,10 +244,9 @@ def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = M
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     documents = counts.where((F.col("kind") == 0) & (F.col("key") == _END[0])).agg(F.sum("n")).first()[0] or 0
     total, distinct = size.n + documents, size.v + (documents > 0)  # every text has one end
-    least = _least_count(counts, max_nodes)
-    node_least = max([1, *(v for k, v in least.items() if k != _WORD)])
-    kept = counts.where((F.col("kind") != _WORD) & (F.col("n") >= node_least))
-    word_least = least.get(_WORD, 1)
+    grams = counts.where(F.col("kind") != _WORD)
+    kept = grams.where(F.col("n") >= _least_count(grams, max_nodes))
+    word_least = -(-total // max_words)  # at most max_words words reach it, and their share is alike at any size
     frequent, frequent_counts = _collect(words.where(F.col("n") >= word_least))
     shared = spark.sparkContext.broadcast((Trie([_collect(kept.where(F.col("kind") == k)) for k in range(ORDER + 1)]),
                                            Table(frequent, np.log10(frequent_counts + 1.0))))

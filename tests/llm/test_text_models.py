@@ -67,7 +67,8 @@ def test_language_model_equals_plain_statements(documents, nodes):
     words = ["the", "cat", "sat", "mat", "été", "on", "a"]
     texts = [*ODD[:6], *[" ".join(rng.choice(words) for _ in range(rng.randrange(12))) for _ in range(30)]]
     docs = documents([(i, t, None, None) for i, t in enumerate(texts)])
-    got = {r.doc_id: r for r in ppm.score(docs, F.col("doc_id") % 3 != 0, max_nodes=nodes).collect()}
+    got = {r.doc_id: r for r in ppm.score(docs, F.col("doc_id") % 3 != 0, max_nodes=nodes,
+                                           max_words=nodes).collect()}
     lower = [re.sub("[A-Z]", lambda m: m[0].lower(), t or "") for t in texts]
     learnt = [t for i, t in enumerate(lower) if i % 3]
     counts = Counter(w for t in learnt for w in [*t.split(), None])
