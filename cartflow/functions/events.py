@@ -83,7 +83,9 @@ def reason() -> Column:
     text = F.col("_text")
     core = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
     one_object = (F.col("v").isNotNull() & core.startswith("{") & core.endswith("}")
-                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1))
+                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+                  # Text that closes the array early has one element here as well.
+                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
 
     header = _fields("v", HEADER_STRINGS, HEADER_INTEGERS, HEADER_NUMBERS)
     item = _fields("e", ITEM_STRINGS, ITEM_INTEGERS, ITEM_NUMBERS)

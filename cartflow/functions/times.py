@@ -18,9 +18,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A cast alone also takes a time without a date (as today) and zone names.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+
+
 def try_parse_time(c) -> Column:
     """Timestamp of an ISO-8601 text, or null when it does not parse."""
-    return _col(c).try_cast("timestamp")
+    return F.when(_col(c).rlike(ISO_TIME), _col(c).try_cast("timestamp"))
 
 
 def parse_time(c, name: str = "time") -> Column:
@@ -30,7 +34,7 @@ def parse_time(c, name: str = "time") -> Column:
     silently leaving the revenue tables, as a strict warehouse cast would.
     """
     c = _col(c)
-    parsed = c.try_cast("timestamp")
+    parsed = try_parse_time(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot parse {name} as a timestamp: "), c)),

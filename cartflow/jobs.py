@@ -391,7 +391,7 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "daily-incremental")
     early, late = wj.split_by_processed(_t(spark, data_dir, "raw_orders"))
     wj.store_daily_revenue(early, wh)
-    wj.update_daily_revenue(late, wh)
+    wj.update_daily_revenue(late, wh, run=2)
     return wj.read_daily_revenue(wh)
 
 
@@ -450,6 +450,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    config.work_root(spark)  # the recommender checkpoints
     current = history.dedupe_raw_orders(_t(spark, data_dir, "raw_orders"))
     return baskets.product_recommendations(_t(spark, data_dir, "raw_order_items"), current)
 

@@ -59,7 +59,7 @@ def daily_revenue_forecast(raw_orders: DataFrame, horizon_days: int = 28) -> Dat
     future = assembler.transform(enc_model.transform(_features(future, origin)))
     pred = model.transform(future)
     out = pred.select("order_day", F.col("prediction").alias("forecast_usd"),
-                      (F.col("prediction") - spread).alias("lower_usd"),
+                      F.greatest(F.col("prediction") - spread, F.lit(0.0)).alias("lower_usd"),
                       (F.col("prediction") + spread).alias("upper_usd")).orderBy("order_day")
     series.unpersist()
     return out

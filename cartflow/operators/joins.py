@@ -1,13 +1,9 @@
-"""Joins on keys that may be null, without a null-key hot spot.
+"""Joins on keys that may be null or hot, without one task holding them all.
 
 A null key never matches, yet a shuffle join still sends every null-key row
-to the one task that owns the null hash; if many rows have a null key, that
-task holds all of them (run-time skew splitting does not apply when the
-other side is an aggregate whose shuffle the join reuses).  These joins add
-a key part that is true only for null keys and replace the null by a spread
-value derived from the row itself, so null-key rows hash across tasks and
-still never match.  The spread value is a hash of the row's columns, so a
-recomputed task assigns the same values.
+to the one task that owns the null hash.  ``left_join`` and ``left_anti`` join
+only the rows that have a key and add the others unchanged.  ``lookup_join``
+also spreads a key that stands on a large share of the rows.
 """
 
 from __future__ import annotations
@@ -24,29 +20,23 @@ def _spread_key(df: DataFrame, key: str, row_hash, spread: int):
     return F.coalesce(F.col(key), F.pmod(row_hash, F.lit(spread)).cast(key_type))
 
 
-def _keyed(df: DataFrame, key: str, spread: int) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return (df.withColumn("_key_is_null", F.col(key).isNull())
-            .withColumn("_key", _spread_key(df, key, row_hash, spread)))
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` where rows with a null key skip the shuffle.
 
-
-def _right(right: DataFrame, key: str) -> DataFrame:
-    return (right.where(F.col(key).isNotNull())
-            .withColumn("_key_is_null", F.lit(False))
-            .withColumnRenamed(key, "_key"))
-
-
-def left_join(left: DataFrame, right: DataFrame, key: str, spread: int = NULL_SPREAD) -> DataFrame:
-    """``left.join(right, key, "left")`` with null-key rows spread across tasks."""
-    joined = _keyed(left, key, spread).join(_right(right, key), ["_key_is_null", "_key"], "left")
-    return joined.drop("_key_is_null", "_key")
+    Only the columns used later are read on either side, because nothing is
+    derived from the whole row.
+    """
+    added = [f for f in right.schema if f.name != key]
+    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left")
+    unmatched = left.where(F.col(key).isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
+    return matched.select(*unmatched.columns).union(unmatched)
 
 
-def left_anti(left: DataFrame, right: DataFrame, key: str, spread: int = NULL_SPREAD) -> DataFrame:
-    """``left.join(right, key, "left_anti")`` with null-key rows spread across tasks."""
-    joined = _keyed(left, key, spread).join(_right(right, key).select("_key_is_null", "_key"),
-                                            ["_key_is_null", "_key"], "left_anti")
-    return joined.drop("_key_is_null", "_key")
+def left_anti(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left_anti")`` where rows with a null key skip the shuffle."""
+    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left_anti")
+    return matched.select(*left.columns).union(left.where(F.col(key).isNull()))
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, key: str, salt: int = 16) -> DataFrame:

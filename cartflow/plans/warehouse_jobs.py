@@ -15,12 +15,13 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.functions import events
 from cartflow.functions.money import cents
 from cartflow.functions.times import format_event_time, parse_time, utc_day
 from cartflow.operators import history, models
-from cartflow.sources.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS
+from cartflow.sources.schemas import ORDER_COLUMNS, ORDER_ITEM_COLUMNS, RAW_ORDERS
 from cartflow.sources.warehouse import Warehouse
 
 MART_ORDER = ["dim_customers", "dim_products", "fact_orders", "kpi_daily_revenue",
@@ -30,7 +31,7 @@ MART_ORDER = ["dim_customers", "dim_products", "fact_orders", "kpi_daily_revenue
 DEFAULT_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 
-def land_messages(parsed: DataFrame, wh: Warehouse, processed_at=None) -> None:
+def land_messages(parsed: DataFrame, wh: Warehouse, processed_at=None, load: str | None = None) -> None:
     """Append parsed messages to the raw tables and the quarantine.
 
     Each message is parsed once: the typed header, the typed item array and
@@ -39,8 +40,11 @@ def land_messages(parsed: DataFrame, wh: Warehouse, processed_at=None) -> None:
     the parse result when executors are lost and does not hold a large
     backfill in executor memory or local disk.  Items are written before
     headers, so a header never becomes visible before its lines.  The
-    landing table is removed afterwards.
+    landing table is removed afterwards.  Rows lie in a partition of their
+    own beside those of streams; a retry under the same ``load`` name
+    replaces what the failed attempt left.
     """
+    part = f"stream=load/batch={load or uuid.uuid4().hex}"
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     landing = f"_landing/{uuid.uuid4().hex}"
     staged = parsed.select(
@@ -53,11 +57,12 @@ def land_messages(parsed: DataFrame, wh: Warehouse, processed_at=None) -> None:
     try:
         rows = wh.table(landing)
         accepted = rows.where(F.col("reason").isNull())
-        wh.append(accepted.select("order_id", F.inline("items")).select(*ORDER_ITEM_COLUMNS),
-                  "order_items")
-        wh.append(accepted.select(*ORDER_COLUMNS), "orders")
-        wh.append(rows.where(F.col("reason").isNotNull())
-                  .select("message_id", "publish_time", "reason", "data"), "quarantine")
+        for table, df in (
+                ("order_items", accepted.select("order_id", F.inline("items")).select(*ORDER_ITEM_COLUMNS)),
+                ("orders", accepted.select(*ORDER_COLUMNS)),
+                ("quarantine", rows.where(F.col("reason").isNotNull())
+                 .select("message_id", "publish_time", "reason", "data"))):
+            df.write.mode("overwrite").parquet(f"{wh.path(table)}/{part}")
     finally:
         wh.remove(landing)
 
@@ -116,6 +121,11 @@ def partition_filter(values_df: DataFrame, column: str, partition_column: str):
     return cond
 
 
+# Stated, because a table whose first load was empty has no file to infer columns from.
+SNAPSHOT = T.StructType([*RAW_ORDERS.fields, T.StructField("bucket", T.IntegerType())])
+DAY_ORDERS = "order_day date, order_id string, run int, order_month date"
+
+
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -133,7 +143,8 @@ def store_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snap
     if buckets is None:
         buckets = int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
     current = history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
-    wh.replace(current.withColumn("bucket", _bucket("order_id", buckets)), name,
+    # One task per bucket, or a few for a large one; else every task writes to every bucket.
+    wh.replace(current.withColumn("bucket", _bucket("order_id", buckets)).hint("rebalance", "bucket"), name,
                partition_by=["bucket"])
     wh.replace(wh.spark.range(1).select(F.lit(buckets).alias("buckets")), f"{name}_layout")
 
@@ -148,15 +159,15 @@ def merge_order_snapshot(rows: DataFrame, wh: Warehouse, name: str = "order_snap
     buckets = wh.table(f"{name}_layout").first()["buckets"]
     incoming = (history.dedupe_raw_orders(rows).select(*ORDER_COLUMNS)
                 .withColumn("bucket", _bucket("order_id", buckets)))
-    stored = wh.table(name).where(partition_filter(incoming, "bucket", "bucket"))
+    stored = wh.table(name, SNAPSHOT).where(partition_filter(incoming, "bucket", "bucket"))
     both = stored.select(*ORDER_COLUMNS).unionByName(incoming.select(*ORDER_COLUMNS))
     merged = (history.dedupe_raw_orders(both).select(*ORDER_COLUMNS)
               .withColumn("bucket", _bucket("order_id", buckets))).checkpoint()
-    wh.overwrite_partitions(merged, name, ["bucket"])
+    wh.overwrite_partitions(merged.hint("rebalance", "bucket"), name, ["bucket"])
 
 
 def read_order_snapshot(wh: Warehouse, name: str = "order_snapshot") -> DataFrame:
-    return wh.table(name).select(*ORDER_COLUMNS)
+    return wh.table(name, SNAPSHOT).select(*ORDER_COLUMNS)
 
 
 def split_by_processed(raw_orders: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF):
@@ -184,10 +195,7 @@ def _day_totals(rows: DataFrame) -> DataFrame:
 # (``daily_deltas/run=<n>``) and the (day, order id) pairs it saw first
 # (``daily_order_ids/run=<n>/order_month=<m>``).  A run writes rows only for
 # days that have new rows, rerunning a run replaces exactly its own output,
-# and the daily table is the sum of all runs' changes.  Pairs of one month are
-# written by up to PAIR_FILES_PER_MONTH tasks, so a month holding a large
-# share of all orders does not fall to a single writer.
-PAIR_FILES_PER_MONTH = 4
+# and the daily table is the sum of all runs' changes.
 
 
 def _month(col: str = "order_day"):
@@ -208,15 +216,15 @@ def refresh_daily_revenue(orders: DataFrame, wh: Warehouse, run: int) -> None:
              .select("order_month", "order_day", "order_id").distinct())
     if wh.exists("daily_order_ids"):
         touched = partition_filter(rows, "order_month", "order_month")
-        seen = wh.table("daily_order_ids").where((F.col("run") < run) & touched)
+        seen = wh.table("daily_order_ids", DAY_ORDERS).where((F.col("run") < run) & touched)
         pairs = pairs.join(seen, pairs.order_day.eqNullSafe(seen.order_day)
                            & (pairs.order_id == seen.order_id), "left_anti")
     pairs = pairs.checkpoint()
     delta = _null_safe_left(
         _day_totals(rows),
         pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("new_orders")), "order_day")
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(PAIR_FILES_PER_MONTH))
-    (pairs.repartition("order_month", spread).write.mode("overwrite")
+    # Rebalancing gives a month as many writers as its rows need.
+    (pairs.hint("rebalance", "order_month").write.mode("overwrite")
      .partitionBy("order_month").parquet(f"{wh.path('daily_order_ids')}/run={run}"))
     delta.coalesce(1).write.mode("overwrite").parquet(f"{wh.path('daily_deltas')}/run={run}")
 
@@ -226,8 +234,8 @@ def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
     refresh_daily_revenue(orders, wh, run=1)
 
 
-def update_daily_revenue(orders: DataFrame, wh: Warehouse, run: int = 2) -> None:
-    """A later load: only days with new rows change."""
+def update_daily_revenue(orders: DataFrame, wh: Warehouse, run: int) -> None:
+    """A later load: only days with new rows change.  Every load needs a ``run`` of its own."""
     refresh_daily_revenue(orders, wh, run=run)
 
 

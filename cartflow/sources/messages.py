@@ -38,16 +38,22 @@ def as_queue_messages(lines: DataFrame) -> DataFrame:
     return lines.select(
         F.monotonically_increasing_id().cast("string").alias("message_id"),
         F.current_timestamp().alias("publish_time"),
-        F.encode("value", "UTF-8").alias("data"))
+        F.col("value").cast("binary").alias("data"))
+
+
+# Streaming reads need the schema stated, also for this fixed one.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def message_stream(spark: SparkSession, folder: str, fmt: str = "text",
                    max_files_per_trigger: int | None = 1000) -> DataFrame:
     """An unbounded read of order messages landed as files.
 
-    ``text`` folders hold one message body per line; a message id is the
-    file it came from plus a hash of the body, so re-reading a file yields
-    the same ids (a body repeated within one file counts as a redelivery).  ``parquet`` folders already carry message_id, publish_time
+    ``text`` folders hold one message body per line.  A message id is the
+    file and the line number, so equal bodies are messages of their own and
+    re-reading a file yields the same ids.  Bodies keep their bytes, also where
+    they are no valid text.  A file is read whole, so keep files to some
+    hundred megabytes.  ``parquet`` folders already carry message_id, publish_time
     and data.  A broker source (for example Kafka's topic, partition and
     offset) maps onto the same three columns.  ``max_files_per_trigger``
     bounds each micro-batch, also when a stream starts with a backlog.
@@ -58,10 +64,11 @@ def message_stream(spark: SparkSession, folder: str, fmt: str = "text",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "parquet":
         return reader.schema(ORDER_MESSAGES).parquet(folder)
-    lines = reader.format("text").load(folder)
-    return lines.select(
-        F.concat(F.col("_metadata.file_path"), F.lit("#"),
-                 F.sha2(F.col("value"), 256)).alias("_key"),
-        F.col("_metadata.file_modification_time").alias("publish_time"),
-        F.encode("value", "UTF-8").alias("data"),
-    ).select(F.col("_key").alias("message_id"), "publish_time", "data")
+    files = reader.format("binaryFile").schema(BINARY_FILE).load(folder)
+    # Latin-1 has a character for every byte, so lines can be cut as text and turned back.
+    lines = F.split(F.decode("content", "ISO-8859-1"), "\r\n|\r|\n")
+    return (files.select("path", "modificationTime", F.posexplode(lines).alias("line", "body"), F.size(lines).alias("n"))
+            .where((F.col("line") < F.col("n") - 1) | (F.col("body") != ""))  # what follows the last line end
+            .select(F.concat_ws("#", "path", "line").alias("message_id"),
+                    F.col("modificationTime").alias("publish_time"),
+                    F.encode("body", "ISO-8859-1").alias("data")))

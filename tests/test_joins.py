@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from cartflow import jobs
 from cartflow.operators import joins
 
 
@@ -32,11 +33,11 @@ def test_null_keys_are_spread(spark):
     left, right = _data(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = joins.left_join(left, right, "order_id").where(F.col("w").isNull() | (F.col("w") >= 0))
-        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        nulls = joins.left_join(left, right, "order_id").where(F.col("order_id").isNull())
+        sizes = [r["count"] for r in nulls.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert max(sizes) < 1.5 * 60000 / len(sizes)
+    assert len(sizes) > 1 and sum(sizes) == 20000 and max(sizes) < 1.5 * 20000 / len(sizes)
 
 
 def test_lookup_join_matches_plain_join(spark):
@@ -47,3 +48,9 @@ def test_lookup_join_matches_plain_join(spark):
     want = sorted((tuple(r) for r in left.join(right, "order_id", "left").collect()), key=repr)
     assert got == want
     assert joins.lookup_join(left, right, "order_id").schema == left.join(right, "order_id", "left").select(*left.columns, "w").schema
+
+
+def test_joined_reports_read_only_the_columns_they_use(spark, sf0001):
+    plan = jobs.basket_size_distribution(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    reads = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "ReadSchema: " in line]
+    assert reads and set(reads) == {"struct<order_id:string>"}

@@ -67,9 +67,9 @@ def test_incremental_refresh_rerun_changes_nothing(spark, odd, tmp_path):
     first = sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr)
     wj.store_daily_revenue(early, wh)
     assert sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr) == first
-    wj.update_daily_revenue(late, wh)
+    wj.update_daily_revenue(late, wh, run=2)
     once = sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr)
-    wj.update_daily_revenue(late, wh)
+    wj.update_daily_revenue(late, wh, run=2)
     assert sorted((tuple(r) for r in wj.read_daily_revenue(wh).collect()), key=repr) == once
     from cartflow.operators import models
     whole = sorted((tuple(r) for r in models.kpi_daily_revenue(
