@@ -78,15 +78,19 @@ def with_reason(messages: DataFrame, data: str = "data") -> DataFrame:
     return _computed_once(with_parsed(messages, data), reason=reason())
 
 
-def reason() -> Column:
-    """Why a parsed message cannot land, or null; needs ``with_parsed`` columns."""
+def one_object() -> Column:
+    """Whether a message is exactly one JSON object; needs ``with_parsed`` columns."""
     text = F.col("_text")
     core = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    one_object = (F.col("v").isNotNull() & core.startswith("{") & core.endswith("}")
-                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
-                  # Text that closes the array early has one element here as well.
-                  & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+    return (F.col("v").isNotNull() & core.startswith("{") & core.endswith("}")
+            & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+            # Text that closes the array early has one element here as well.
+            & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
+
 
+def reason() -> Column:
+    """Why a parsed message cannot land, or null; needs ``with_parsed`` columns."""
+    text = F.col("_text")
     header = _fields("v", HEADER_STRINGS, HEADER_INTEGERS, HEADER_NUMBERS)
     item = _fields("e", ITEM_STRINGS, ITEM_INTEGERS, ITEM_NUMBERS)
     items_v = "try_variant_get(v, '$.items', 'variant')"
@@ -105,7 +109,7 @@ def reason() -> Column:
     complete = F.expr(f"{header_present} AND NOT {items_is_null} AND {items_present}")
 
     return (F.when(text.isNull(), F.lit("bad_encoding"))
-            .when(~F.coalesce(one_object, F.lit(False)), F.lit("malformed"))
+            .when(~F.coalesce(one_object(), F.lit(False)), F.lit("malformed"))
             .when(~types_ok, F.lit("malformed"))
             .when(~complete, F.lit("missing_field")))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartflow import config
 from cartflow.functions.times import parse_time
-from cartflow.operators import (analyses, audits, baskets, customers, enrich, forecast,
+from cartflow.operators import (adjusted_revenue, analyses, audits, baskets, customers, enrich, forecast,
                                 history, ingest, lookups, models, sketches)
 from cartflow.plans import warehouse_jobs as wj
 from cartflow.sources import messages as msg_io
@@ -446,7 +446,8 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.association_rules(frequent_itemsets(spark, data_dir))
+    config.work_root(spark)
+    return baskets.association_rules(frequent_itemsets(spark, data_dir).checkpoint())  # mined once, read three times
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,3 +470,27 @@ def repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.message_delivery_lag(_t(spark, data_dir, "order_messages"))
+
+
+# --- corrected revenue ------------------------------------------------------------
+
+def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the item-level fact: every line with its order's customer, city, date and rate."""
+    wh = _warehouse(spark, "fact-order-items")
+    wh.replace(adjusted_revenue.fact_order_items(_t(spark, data_dir, "raw_orders"),
+                                                 _t(spark, data_dir, "raw_order_items")), "fact_order_items")
+    return wh.table("fact_order_items")
+
+
+def refund_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue net of cancellations and refunds; messages that don't count go to quarantine."""
+    wh = _warehouse(spark, "returns")
+    wh.replace(adjusted_revenue.parse_returns(_t(spark, data_dir, "cancellation_messages")), "returns")
+    returns = wh.table("returns")
+    wh.replace(returns.where("NOT counts").select("message_id", "publish_time", "data"), "quarantine")
+    return adjusted_revenue.refund_adjusted_revenue(_t(spark, data_dir, "raw_orders"), returns)
+
+
+def republish_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with each cart counted once, beside all that was published."""
+    return adjusted_revenue.republish_adjusted_revenue(_t(spark, data_dir, "raw_orders"))

@@ -177,9 +177,12 @@ def monthly_category_revenue(items_with_header: DataFrame) -> DataFrame:
 
 def revenue_rollup_cube(items_with_city: DataFrame) -> DataFrame:
     """Revenue by city and category with all subtotals and the grand total."""
-    return (items_with_city.cube("user_city", "category")
+    # Summed per city and category first, so that only this small table is expanded for the subtotals.
+    cells = items_with_city.groupBy("user_city", "category").agg(
+        F.sum(cents("total_price_usd")).alias("_cents"), F.sum("quantity").alias("quantity"))
+    return (cells.cube("user_city", "category")
             .agg(F.grouping("user_city").alias("_gc"), F.grouping("category").alias("_gk"),
-                 money_sum("total_price_usd").alias("revenue_usd"),
+                 (F.sum("_cents") / F.lit(100.0)).alias("revenue_usd"),
                  F.sum("quantity").alias("units"))
             .select("user_city", "category",
                     (F.col("_gc") == 1).alias("city_is_total"),

@@ -97,12 +97,12 @@ def catalogue_price_drift(raw_items: DataFrame, product_lookup: DataFrame) -> Da
     """Prices charged on lines that differ from the catalogue's price for the id."""
     lookup = product_lookup.select(F.col("id").alias("product_id"),
                                    F.col("price").alias("catalogue_price"))
-    lines = raw_items.select("product_id", "unit_price_usd").join(lookup, "product_id")
+    # Counted first, so a product on many lines is a few rows in the join.
+    prices = raw_items.groupBy("product_id", "unit_price_usd").agg(F.count(F.lit(1)).alias("lines"))
+    lines = prices.join(lookup, "product_id")
     differs = (F.col("unit_price_usd").isNull() | F.col("catalogue_price").isNull()
                | (F.col("unit_price_usd") != F.col("catalogue_price")))
-    return (lines.where(differs).groupBy("product_id", "unit_price_usd")
-            .agg(F.any_value("catalogue_price").alias("catalogue_price"),
-                 F.count(F.lit(1)).alias("lines")))
+    return lines.where(differs).select("product_id", "unit_price_usd", "catalogue_price", "lines")
 
 
 def namesake_customer_groups(raw_orders: DataFrame) -> DataFrame:

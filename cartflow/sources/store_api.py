@@ -23,11 +23,13 @@ def _element(schema: T.StructType, drop: tuple[str, ...]) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in drop])
 
 
-def _read_array(spark: SparkSession, path: str, element: T.StructType) -> DataFrame:
-    """One row per array element with ``pos`` and the file it came from."""
+def _read_array(spark: SparkSession, path: str, element: T.StructType, newest: bool = False) -> DataFrame:
+    """One row per array element with ``pos`` and the file it came from; of all files or the newest."""
     files = spark.read.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_modified"))
+    if newest:
+        files = files.orderBy(F.desc("_modified"), F.desc("_file")).limit(1)
     parsed = files.select("_file", "_modified", F.from_json(
         "value", T.ArrayType(element), {"mode": "FAILFAST"}).alias("arr"))
     return parsed.select("_file", "_modified", F.posexplode("arr").alias("pos", "e")).select(
@@ -35,14 +37,14 @@ def _read_array(spark: SparkSession, path: str, element: T.StructType) -> DataFr
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """Fetched catalogue arrays -> the store_products shape."""
-    rows = _read_array(spark, path, _element(STORE_PRODUCTS, ("pos",)))
+    """The newest fetched catalogue array -> the store_products shape."""
+    rows = _read_array(spark, path, _element(STORE_PRODUCTS, ("pos",)), newest=True)
     return rows.select(*[f.name for f in STORE_PRODUCTS.fields])
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
-    """Fetched user arrays -> the store_users shape."""
-    rows = _read_array(spark, path, _element(STORE_USERS, ("pos",)))
+    """The newest fetched user array -> the store_users shape."""
+    rows = _read_array(spark, path, _element(STORE_USERS, ("pos",)), newest=True)
     return rows.select(*[f.name for f in STORE_USERS.fields])
 
 
