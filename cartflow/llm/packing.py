@@ -3,8 +3,8 @@
 Pieces are dealt at random into groups of bounded size and each group is
 packed by itself: a best-fit start, then a local search that exchanges pieces
 between underfull sequences.  Every exchange makes a fuller sequence fuller
-and the lightest one lighter, so the sum of squared fills rises until
-sequences run empty.
+and a lighter one lighter, so the sum of squared fills rises until sequences
+run empty.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 20_000
+EXCHANGES = 5000  # per group, after which the search ends
+_GIVERS = 20      # lightest bins from which an exchange is tried
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -40,9 +42,9 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, light: int) -> bool:
-    """One move, swap or two-for-one swap that lightens bin ``light``; False if none is left."""
+    """One move, swap or two-for-one swap from bin ``light`` to a bin at least as full; False if none is left."""
     own = np.flatnonzero(bins == light)
-    others = np.flatnonzero((bins != light) & (free[bins] > 0))
+    others = np.flatnonzero((bins != light) & (free[bins] > 0) & (free[bins] <= free[light]))
     gain_room = free[bins[others]]
 
     def give(mine: np.ndarray, theirs: np.ndarray, to: int) -> bool:
@@ -52,7 +54,7 @@ def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, light: int)
         free[light] += moved
         return True
 
-    room = free.copy()
+    room = np.where(free <= free[light], free, 0)
     room[light] = 0
     for i in own[np.argsort(-sizes[own])]:
         fits = np.flatnonzero(room >= sizes[i])
@@ -70,18 +72,16 @@ def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, light: int)
 
 
 def pack_group(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A bin per piece; stops at the least possible number of bins or when no exchange helps."""
+    """A bin per piece; stops at the least possible number of bins or when no exchange is found."""
     bins = best_fit(sizes, capacity)
-    while len(sizes):
+    for _ in range(EXCHANGES if len(sizes) else 0):
         load = np.bincount(bins, weights=sizes).astype(np.int64)
         used = np.flatnonzero(load)
         if len(used) <= -(-int(sizes.sum()) // capacity):
             break
         free = np.where(load > 0, capacity - load, 0)
-        light = int(used[np.argmin(load[used])])
-        while free[light] < capacity and _exchange(sizes, bins, free, light):
-            pass
-        if free[light] < capacity:
+        givers = used[(free[used] > 0)]
+        if not any(_exchange(sizes, bins, free, int(g)) for g in givers[np.argsort(load[givers], kind="stable")][:_GIVERS]):
             break
     return bins
 

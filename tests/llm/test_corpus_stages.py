@@ -170,8 +170,9 @@ def test_packed_pieces_restore_every_document(documents, tokenizer_file):
 
 
 def test_exchanges_improve_on_the_best_fit_start():
-    sizes = np.array([6, 5, 5, 4, 4, 3, 3])  # best fit needs 4 bins of 10, 3 are enough
-    assert len(set(packing.pack_group(sizes, 10).tolist())) == 3
+    sizes = np.array([5, 4, 3, 3, 3, 2])  # best fit takes 5 + 4, 3 + 3 + 3 and 2
+    assert len(set(packing.best_fit(sizes, 10).tolist())) == 3
+    assert len(set(packing.pack_group(sizes, 10).tolist())) == 2
     rng = np.random.default_rng(1)
     for _ in range(50):
         sizes = rng.integers(1, 40, 60)
