@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cartflow import config
 from cartflow.functions.times import parse_time
 from cartflow.operators import (adjusted_revenue, analyses, audits, baskets, customers, enrich, forecast,
-                                history, ingest, lookups, models, sketches)
+                                history, ingest, lookups, models, reconcile, sketches)
+from cartflow.plans import model_tests
 from cartflow.plans import warehouse_jobs as wj
 from cartflow.sources import messages as msg_io
 from cartflow.sources.tables import read_table, stream_table
@@ -494,3 +495,37 @@ def refund_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_adjusted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with each cart counted once, beside all that was published."""
     return adjusted_revenue.republish_adjusted_revenue(_t(spark, data_dir, "raw_orders"))
+
+
+# --- reconciliation and tests -------------------------------------------------------
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.cart_abandonment(_t(spark, data_dir, "cart_feed"), _t(spark, data_dir, "cart_feed_orders"))
+
+
+def reconcile_carts_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events built from the polled carts against the headers that landed."""
+    expected = enrich.build_order_events(_t(spark, data_dir, "cart_feed"), *_lookups(spark, data_dir))
+    return reconcile.reconcile_orders(expected, _t(spark, data_dir, "cart_feed_orders"))
+
+
+def revenue_gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.revenue_gap_by_cause(_t(spark, data_dir, "raw_orders"), _t(spark, data_dir, "raw_order_items"))
+
+
+def restated_inr_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.restated_inr_revenue(_t(spark, data_dir, "raw_orders"), _t(spark, data_dir, "fx_quotes"))
+
+
+def model_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the marts, then test their required values, unique keys and links."""
+    wh = _warehouse(spark, "model-tests")
+    raw_orders, raw_items = _t(spark, data_dir, "raw_orders"), _t(spark, data_dir, "raw_order_items")
+    wj.refresh_marts(raw_orders, raw_items, wh)
+    return model_tests.check_models(wh, models.stg_orders(raw_orders), models.stg_order_items(raw_items))
+
+
+def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "trending-stream")
+    streams.stream_product_units(stream_table(spark, data_dir, "order_messages"), wh, wh.path("_checkpoint"))
+    return streams.trending_products(wh)

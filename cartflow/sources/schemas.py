@@ -117,6 +117,8 @@ TABLES = {
     "fx_quotes": FX_QUOTES,
     "order_messages": ORDER_MESSAGES,
     "raw_orders": RAW_ORDERS,
+    "cart_feed": CART_POLLS,
+    "cart_feed_orders": RAW_ORDERS,
     "cancellation_messages": ORDER_MESSAGES,
     "raw_order_items": RAW_ORDER_ITEMS,
 }

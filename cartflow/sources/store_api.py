@@ -59,6 +59,20 @@ def read_carts(spark: SparkSession, path: str) -> DataFrame:
                        F.col("_modified").alias("polled_at"))
 
 
+def stream_carts(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landed cart arrays as a stream -> the cart_polls shape.
+
+    Each cart's own ``polled_at`` counts; only a cart without one takes the
+    time at which its file was landed.
+    """
+    files = (spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", str(max_files_per_trigger)).text(path))
+    carts = files.select(F.col("_metadata.file_modification_time").alias("_landed"), F.explode(F.from_json(
+        "value", T.ArrayType(CART_POLLS), {"mode": "FAILFAST"})).alias("c"))
+    return carts.select(*[f"c.{f.name}" for f in CART_POLLS.fields if f.name != "polled_at"],
+                        F.coalesce("c.polled_at", "_landed").alias("polled_at"))
+
+
 def read_fx_quotes(spark: SparkSession, path: str) -> DataFrame:
     """Fetched exchange-rate objects, one per file -> the fx_quotes shape."""
     payload = T.StructType([

@@ -50,6 +50,20 @@ class Warehouse:
         while len(made) > 2:
             self.remove(made.pop(0))
 
+    def forget_earlier(self, name: str) -> list[str]:
+        """Delete the table's earlier versions that this object wrote.
+
+        Returns the folders of those that other runs left, which their owner
+        has to delete.
+        """
+        made, newest = self._made.get(name, []), self.current(name)
+        for version in [v for v in made if v != newest]:
+            self.remove(version)
+            made.remove(version)
+        fs, p = self._fs_path(name)
+        found = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(self.path(f"{name}/{f}") for f in found if f"{name}/{f}" != newest)
+
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.mode("append")
         if partition_by:

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["store_products", "store_users", "cart_polls", "fx_quotes", "order_messages",
-          "raw_orders", "raw_order_items"]
+          "raw_orders", "raw_order_items", "cart_feed", "cart_feed_orders"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
