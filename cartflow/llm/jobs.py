@@ -94,24 +94,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, which ends with the next document's start.
-
-    The likeness of the two, and of the document and the next one, shows how
-    far the fingerprints tell partial copies from unrelated texts.
-    """
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = fingerprints.with_next(fingerprints.add_sketch(docs, "text", "sketch"), "doc_id", ["text", "sketch"])
-    n = F.length("text")
-    half = F.floor(n / 2).cast("int")
-    pairs = pairs.select("doc_id", n.cast("bigint").alias("n_chars"), "sketch", "next_sketch", F.concat(
-        F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
-    found = fingerprints.add_sketch(pairs, "edited", "edited_sketch")
-    return found.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        fingerprints.containment(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        fingerprints.containment(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+    """Fingerprint of every document; ``fingerprints.containment`` compares two of them."""
+    found = fingerprints.add_sketch(_table(spark, data_dir, "documents").select("doc_id", "text"), "text", "sketch")
+    return found.select("doc_id", fingerprints.as_text(F.col("sketch")).alias("fingerprint"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,14 +124,6 @@ def test_sketches_estimate_containment_of_unequal_texts(documents):
     assert got[0] > 0.97 and tuple(got[1:]) == (0, 1, 0)
 
 
-@pytest.mark.parametrize("ids", [[5], [3, 9], list(range(-40, 400, 7)), []])
-def test_next_row_by_descending_key(spark, ids):
-    rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id bigint, text string").repartition(3)
-    got = {r.doc_id: r.next_text for r in fingerprints.with_next(rows, "doc_id", ["text"]).collect()}
-    order = sorted(ids, reverse=True)
-    assert got == {a: f"t{b}" for a, b in zip(order, order[1:] + order[:1])}
-
-
 def _plain_identifiers(text: str) -> list:
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
