@@ -156,17 +156,18 @@ def lookup_misses_per_poll(carts: DataFrame, users: DataFrame,
         F.col("id").alias("userId"), F.lit(True).alias("_known")).distinct()
     product_ids = products.where(F.col("id").isNotNull()).select(
         F.col("id").alias("product_id"), F.lit(True).alias("_known")).distinct()
-    per_cart = (joins.lookup_join(carts, user_ids, "userId")
-                .groupBy("polled_at")
-                .agg(F.count(F.lit(1)).alias("carts"),
-                     F.count_if(F.size("products") == 0).alias("empty_carts"),
-                     F.count_if(F.col("_known").isNull()).alias("unknown_user_carts"),
-                     F.sum(F.size("products")).cast("long").alias("lines")))
-    per_line = (carts.select("polled_at", F.explode("products").alias("line"))
-                .select("polled_at", F.col("line.productId").alias("product_id"))
-                .transform(lambda lines: joins.lookup_join(lines, product_ids, "product_id"))
-                .groupBy("polled_at")
-                .agg(F.count_if(F.col("_known").isNull()).alias("unknown_product_lines")))
+    # Counted per poll and id first, so a user or product on many rows is one row in the join.
+    size, one = F.size("products"), F.count(F.lit(1))
+    by_user = carts.groupBy("polled_at", "userId").agg(
+        one.alias("carts"), F.count_if(size == 0).alias("empty_carts"), F.sum(size).alias("lines"))
+    per_cart = by_user.join(user_ids, "userId", "left").groupBy("polled_at").agg(
+        F.sum("carts").alias("carts"), F.sum("empty_carts").alias("empty_carts"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("carts")).otherwise(0)).alias("unknown_user_carts"),
+        F.sum("lines").alias("lines"))
+    by_product = (carts.select("polled_at", F.explode("products.productId").alias("product_id"))
+                  .groupBy("polled_at", "product_id").agg(one.alias("n")))
+    per_line = by_product.join(product_ids, "product_id", "left").where(F.col("_known").isNull()).groupBy(
+        "polled_at").agg(F.sum("n").alias("unknown_product_lines"))
     return (per_cart.join(per_line, "polled_at", "left")
             .select("polled_at", "carts", "empty_carts", "unknown_user_carts", "lines",
                     F.coalesce("unknown_product_lines", F.lit(0)).cast("long")

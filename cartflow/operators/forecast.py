@@ -2,14 +2,11 @@
 
 The history is one row per calendar day (days without orders are zero), so
 the model is fitted on a table whose size is the length of the calendar,
-not of the order data.  A linear model with a trend and day-of-week effects
-is fitted with Spark ML; the spread of its residuals gives a rough 95% band.
+not of the order data.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,38 +25,42 @@ def daily_revenue_series(raw_orders: DataFrame) -> DataFrame:
             .select("order_day", (F.coalesce("_c", F.lit(0)) / F.lit(100.0)).alias("revenue_usd")))
 
 
-def _features(df: DataFrame, origin) -> DataFrame:
-    return df.withColumn("t", (F.unix_date("order_day") - F.lit(origin)).cast("double")) \
-             .withColumn("dow", (F.dayofweek("order_day") - 1).cast("double"))
+def weekday_levels(series: DataFrame) -> dict[int, float]:
+    """Expected revenue by day of week: its mean, drawn to the overall mean.
+
+    The means of seven weekdays differ by chance alone.  Only what exceeds
+    twice the variance that chance explains is kept, so a history without a
+    weekly pattern is forecast by its plain mean.
+    """
+    days = series.groupBy(F.dayofweek("order_day").alias("d")).agg(
+        F.count("*").alias("n"), F.avg("revenue_usd").alias("mean"), F.var_pop("revenue_usd").alias("var")).collect()
+    n = sum(r.n for r in days)
+    mean = sum(r.n * r["mean"] for r in days) / n
+    between = sum(r.n * (r["mean"] - mean) ** 2 for r in days) / 6
+    within = sum(r.n * r["var"] for r in days) / max(1, n - 7)
+    kept = max(0.0, 1 - 2 * within / between) if between > 0 and n > 14 else 0.0
+    found = {r.d: r["mean"] for r in days}
+    return {d: mean + kept * (found.get(d, mean) - mean) for d in range(1, 8)}
 
 
 def daily_revenue_forecast(raw_orders: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast revenue for the ``horizon_days`` days after the last order day.
 
-    Returns order_day, forecast_usd, lower_usd and upper_usd.
+    Returns order_day, forecast_usd, lower_usd and upper_usd.  The band holds
+    95% of the history's distances from its own weekday levels.
     """
     series = daily_revenue_series(raw_orders).cache()
-    bounds = series.agg(F.min(F.unix_date("order_day")).alias("lo"),
-                        F.max("order_day").alias("hi")).first()
-    if bounds["hi"] is None:
+    last = series.agg(F.max("order_day")).first()[0]
+    if last is None:
         series.unpersist()
         return raw_orders.sparkSession.createDataFrame(
             [], "order_day date, forecast_usd double, lower_usd double, upper_usd double")
-    origin = bounds["lo"]
-    enc = OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True)
-    train = _features(series, origin)
-    enc_model = enc.fit(train)
-    assembler = VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features")
-    train = assembler.transform(enc_model.transform(train))
-    model = LinearRegression(featuresCol="features", labelCol="revenue_usd",
-                             regParam=0.0).fit(train)
-    spread = 1.96 * float(model.summary.rootMeanSquaredError)
-    future = (series.sparkSession.range(1, horizon_days + 1)
-              .select(F.date_add(F.lit(bounds["hi"]), F.col("id").cast("int")).alias("order_day")))
-    future = assembler.transform(enc_model.transform(_features(future, origin)))
-    pred = model.transform(future)
-    out = pred.select("order_day", F.col("prediction").alias("forecast_usd"),
-                      F.greatest(F.col("prediction") - spread, F.lit(0.0)).alias("lower_usd"),
-                      (F.col("prediction") + spread).alias("upper_usd")).orderBy("order_day")
+    levels = F.create_map(*[F.lit(v) for pair in weekday_levels(series).items() for v in pair])
+    level = F.element_at(levels, F.dayofweek("order_day"))
+    low, high = series.agg(F.percentile(F.col("revenue_usd") - level, F.array(F.lit(0.025), F.lit(0.975)))).first()[0]
     series.unpersist()
-    return out
+    future = raw_orders.sparkSession.range(1, horizon_days + 1).select(
+        F.date_add(F.lit(last), F.col("id").cast("int")).alias("order_day"))
+    return future.select("order_day", level.alias("forecast_usd"),
+                         F.greatest(level + min(low, 0.0), F.lit(0.0)).alias("lower_usd"),
+                         (level + max(high, 0.0)).alias("upper_usd")).orderBy("order_day")

@@ -123,6 +123,8 @@ def partition_filter(values_df: DataFrame, column: str, partition_column: str):
 
 # Stated, because a table whose first load was empty has no file to infer columns from.
 SNAPSHOT = T.StructType([*RAW_ORDERS.fields, T.StructField("bucket", T.IntegerType())])
+DAILY_REVENUE = ("order_day date, total_orders bigint, total_revenue_usd double, total_revenue_inr double, "
+                 "avg_order_value_usd double, order_month date")
 DAY_ORDERS = "order_day date, order_id string, run int, order_month date"
 
 
@@ -193,9 +195,9 @@ def _day_totals(rows: DataFrame) -> DataFrame:
 
 # Each refresh run writes its own partitions: the per-day changes it makes
 # (``daily_deltas/run=<n>``) and the (day, order id) pairs it saw first
-# (``daily_order_ids/run=<n>/order_month=<m>``).  A run writes rows only for
-# days that have new rows, rerunning a run replaces exactly its own output,
-# and the daily table is the sum of all runs' changes.
+# (``daily_order_ids/run=<n>/order_month=<m>``), so rerunning a run replaces
+# exactly its own output.  The daily table, ``daily_revenue``, is the sum of all
+# runs' changes; a run rewrites only the months in which it changes a day.
 
 
 def _month(col: str = "order_day"):
@@ -227,6 +229,10 @@ def refresh_daily_revenue(orders: DataFrame, wh: Warehouse, run: int) -> None:
     (pairs.hint("rebalance", "order_month").write.mode("overwrite")
      .partitionBy("order_month").parquet(f"{wh.path('daily_order_ids')}/run={run}"))
     delta.coalesce(1).write.mode("overwrite").parquet(f"{wh.path('daily_deltas')}/run={run}")
+    changes = wh.table("daily_deltas").withColumn("order_month", _month())
+    touched = partition_filter(changes.where(F.col("run") == run), "order_month", "order_month")
+    wh.overwrite_partitions(_daily_revenue(changes.where(touched)).withColumn("order_month", _month()).coalesce(1),
+                            "daily_revenue", ["order_month"])
 
 
 def store_daily_revenue(orders: DataFrame, wh: Warehouse) -> None:
@@ -245,17 +251,15 @@ def _null_safe_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(r, F.col(key).eqNullSafe(F.col("_k")), "left").drop("_k")
 
 
+def _daily_revenue(changes: DataFrame) -> DataFrame:
+    """All runs' changes summed per day, in kpi_daily_revenue's columns."""
+    usd = F.sum("usd_cents") / F.lit(100.0)
+    return changes.groupBy("order_day").agg(
+        F.sum(F.coalesce("new_orders", F.lit(0))).alias("total_orders"), usd.alias("total_revenue_usd"),
+        (F.sum("inr_cents") / F.lit(100.0)).alias("total_revenue_inr"),
+        F.try_divide(usd, F.sum("usd_n")).alias("avg_order_value_usd"))
+
+
 def read_daily_revenue(wh: Warehouse) -> DataFrame:
-    """The daily table in kpi_daily_revenue's columns: all runs' changes summed, newest day first."""
-    d = wh.table("daily_deltas")
-    per_day = d.groupBy("order_day").agg(
-        F.sum(F.coalesce("new_orders", F.lit(0))).alias("total_orders"),
-        F.sum("usd_cents").alias("usd_cents"), F.sum("inr_cents").alias("inr_cents"),
-        F.sum("usd_n").alias("usd_n"))
-    return per_day.select(
-        F.col("order_day").cast("date").alias("order_day"),
-        F.col("total_orders").cast("long").alias("total_orders"),
-        (F.col("usd_cents") / F.lit(100.0)).alias("total_revenue_usd"),
-        (F.col("inr_cents") / F.lit(100.0)).alias("total_revenue_inr"),
-        F.try_divide(F.col("usd_cents") / F.lit(100.0), F.col("usd_n")).alias("avg_order_value_usd"),
-    ).orderBy(F.col("order_day").desc_nulls_last())
+    """The stored daily table, newest day first."""
+    return wh.table("daily_revenue", DAILY_REVENUE).drop("order_month").orderBy(F.col("order_day").desc_nulls_last())

@@ -223,19 +223,23 @@ def test_forecast_on_held_out_weeks_is_no_worse_than_the_mean(spark, sf001):
     from cartflow.sources.tables import read_table
     raw = read_table(spark, sf001, "raw_orders")
     series = {r.order_day: r.revenue_usd for r in forecast.daily_revenue_series(raw).collect()}
-    last = max(series)
-    cutoff = last - dt.timedelta(days=28)
     day = F.to_date(F.col("order_date").try_cast("timestamp"))
-    train = raw.where(day <= F.lit(cutoff))
-    train_days = [v for d, v in series.items() if d <= cutoff]
-    mean = sum(train_days) / len(train_days)
-    pred = {r.order_day: r.forecast_usd for r in forecast.daily_revenue_forecast(train).collect()}
-    actual = {d: v for d, v in series.items() if d > cutoff}
-    common = [d for d in actual if d in pred]
-    assert len(common) >= 20
-    mae = sum(abs(pred[d] - actual[d]) for d in common) / len(common)
-    naive = sum(abs(mean - actual[d]) for d in common) / len(common)
-    assert mae <= 1.25 * naive
+    for weeks in (4, 8, 12):
+        cutoff = max(series) - dt.timedelta(weeks=weeks)
+        known = [v for d, v in series.items() if d <= cutoff]
+        pred = forecast.daily_revenue_forecast(raw.where(day <= F.lit(cutoff))).collect()
+        mean = sum(known) / len(known)
+        assert sum(abs(r.forecast_usd - series[r.order_day]) for r in pred) <= 1.001 * sum(
+            abs(mean - series[r.order_day]) for r in pred)
+        assert all(0 <= r.lower_usd <= r.forecast_usd for r in pred)
+
+
+def test_forecast_follows_a_weekly_pattern(spark):
+    from cartflow.operators import forecast
+    start = dt.date(2024, 1, 1)
+    rows = [((start + dt.timedelta(days=i)).isoformat(), 100.0 * (i % 7) + i % 3) for i in range(140)]
+    got = forecast.daily_revenue_forecast(spark.createDataFrame(rows, "order_date string, total_amount_usd double")).collect()
+    assert len(got) == 28 and all(abs(r.forecast_usd - 100 * ((140 + i) % 7) - 1) < 5 for i, r in enumerate(got))
 
 
 def test_recommendations_with_ids_beyond_int_range(spark):
