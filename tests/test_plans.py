@@ -4,14 +4,13 @@ import pytest
 
 from cartflow import jobs
 
-# Jobs whose result is computed by Spark ML or whose answer comes from stored tables.
-SKIP = {"frequent_itemsets", "association_rules", "product_recommendations",
-        "daily_revenue_forecast", "customer_segments"}
 ANALYSIS_JOBS = ["top_customers", "popular_products", "dashboard_top_products", "kpi_category_revenue",
                  "category_revenue_share", "daily_revenue_growth", "city_order_value",
                  "reject_malformed_messages", "build_order_events", "customer_city_history",
                  "dedupe_raw_orders", "raw_orders_quality_report", "cart_snapshot_changes",
-                 "monthly_category_revenue", "revenue_rollup_cube", "product_pair_counts"]
+                 "monthly_category_revenue", "revenue_rollup_cube", "product_pair_counts",
+                 "product_recommendations", "daily_revenue_forecast", "lookup_misses_per_poll", "cart_abandonment",
+                 "reconcile_carts_with_orders", "revenue_gap_by_cause", "restated_inr_revenue"]
 
 
 def _plan(df):
