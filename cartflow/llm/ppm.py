@@ -71,13 +71,13 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 class _Counter:
     """Adds up keys and gives them out when many are distinct."""
 
-    def __init__(self):
-        self.parts, self.size = [], 0
+    def __init__(self, flush: int):
+        self.parts, self.size, self.flush = [], 0, flush
 
     def add(self, keys: np.ndarray) -> bool:
         self.parts.append(_counted(keys))
         self.size += len(self.parts[-1][0])
-        return self.size > _FLUSH
+        return self.size > self.flush
 
     def take(self) -> tuple[np.ndarray, np.ndarray]:
         found = _counted(np.concatenate([k for k, _ in self.parts]), np.concatenate([c for _, c in self.parts]))
@@ -85,8 +85,8 @@ class _Counter:
         return found
 
 
-def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts (kind, key, n) over all texts: n-grams by length of context, and words."""
+def _batch_counts(batches: Iterator[pa.RecordBatch], flush: int = _FLUSH) -> Iterator[pa.RecordBatch]:
+    """Counts (kind, key, n) of the texts; a key comes again each time its counter was given out."""
     def batch(kind, keys, counts):
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
                                            pa.array(counts)], ["kind", "key", "n"])
@@ -97,20 +97,23 @@ def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
             keys, counts = _counted(keys & np.uint64((1 << 8 * (order + 1)) - 1), counts)
             yield batch(order, keys, counts)
 
-    def each(batches):
-        gram_counter, word_counter = _Counter(), _Counter()
-        for arrow in batches:
-            for _, _, data, at in bytetext.text_blocks(arrow.column(0)):
-                symbols, rows = _symbols(data, at)
-                if gram_counter.add(_grams(symbols, rows)[0]):
-                    yield from grams(gram_counter)
-                if word_counter.add(_word_hashes(symbols, rows)[0]):
-                    yield batch(_WORD, *word_counter.take())
-        if gram_counter.parts:
-            yield from grams(gram_counter)
-            yield batch(_WORD, *word_counter.take())
-
-    return (bytetext.bounded_batches(docs).select(text).mapInArrow(each, "kind int, key bigint, n bigint")
+    gram_counter, word_counter = _Counter(flush), _Counter(flush)
+    for arrow in batches:
+        for _, _, data, at in bytetext.text_blocks(arrow.column(0)):
+            symbols, rows = _symbols(data, at)
+            if gram_counter.add(_grams(symbols, rows)[0]):
+                yield from grams(gram_counter)
+            if word_counter.add(_word_hashes(symbols, rows)[0]):
+                yield batch(_WORD, *word_counter.take())
+    if gram_counter.parts:
+        yield from grams(gram_counter)
+    if word_counter.parts:
+        yield batch(_WORD, *word_counter.take())
+
+
+def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Counts (kind, key, n) over all texts: n-grams by length of context, and words."""
+    return (bytetext.bounded_batches(docs).select(text).mapInArrow(_batch_counts, "kind int, key bigint, n bigint")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 

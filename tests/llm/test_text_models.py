@@ -86,6 +86,23 @@ def test_language_model_equals_plain_statements(documents, nodes):
     assert untrained.train_tokens == 0 and abs(untrained.score + 2 * math.log10(256)) < 1e-5
 
 
+def test_counts_are_whole_whichever_counter_was_just_given_out():
+    texts = ["a b c d e f g h", "aa", "a a a a", "b c", "x y z", "a"]
+    batches = [pa.record_batch([pa.array([t])], ["text"]) for t in texts]
+
+    def totals(flush, last):
+        found = Counter()
+        for b in ppm._batch_counts(iter(batches[:last]), flush):
+            for r in b.to_pylist():
+                found[r["kind"], r["key"]] += r["n"]
+        return found
+
+    for last in range(len(texts) + 1):
+        whole = totals(10**6, last)
+        assert sum(n for (kind, _), n in whole.items() if kind == ppm._WORD) == sum(len(t.split()) for t in texts[:last])
+        assert all(totals(flush, last) == whole for flush in range(30))
+
+
 def test_additive_model_ranks_held_out_texts(spark, documents):
     rng = random.Random(3)
     good = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
