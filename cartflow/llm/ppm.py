@@ -7,6 +7,11 @@ the symbols it has ruled out.  A symbol seen c times in a context weighs 2c - 1
 there and the escape weighs as much as the context has distinct symbols.  The score of a text is the log10 probability of its words,
 joined by single blanks, and of its end.
 
+A symbol's probability depends only on the few bytes before it, so every
+distinct n-gram is scored once, in parts of the trie that share their nearest
+context.  Texts add up the scores of their n-grams: frequent ones are looked up
+in the worker, all others by a join, so the trie may grow with the corpus.
+
 A smoothed count of whole words is scored beside it as a baseline.
 """
 
@@ -16,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +29,22 @@ from cartflow import config
 from cartflow.llm import bytetext
 
 ORDER = 5           # bytes of context
-MAX_NODES = 3 << 19  # trie nodes per order that a Python worker holds
+MAX_NODES = 3 << 19  # an n-gram is frequent if it makes up 1 / MAX_NODES of the corpus
 MAX_WORDS = 1 << 20  # a word is frequent if it makes up 1 / MAX_WORDS of the corpus
-_WORD = 100         # marks word counts beside the n-grams' orders
+_LEARNT, _HELD_OUT, _WORD = 0, 1, 2  # kinds of counts: n-grams to learn from, n-grams only to score, words
+_SHARED = 2         # bytes of context up to which every part of the trie holds all nodes
 _END = b"\n"        # ends a text and fills the context of its start; no word contains it
 _FLUSH = 2_000_000
 
 
+_KIND_BIT = np.uint64(8 * (ORDER + 1))  # an n-gram's kind stands above its bytes
+
+
+def _node(order: int) -> np.uint64:
+    """The bits of an n-gram that hold its symbol and ``order`` bytes of context."""
+    return np.uint64((1 << 8 * (order + 1)) - 1)
+
+
 def _symbols(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All rows' words in lower case, each row between ends; and each row's first symbol."""
     raw = data.tobytes().lower()
@@ -86,34 +101,41 @@ class _Counter:
 
 
 def _batch_counts(batches: Iterator[pa.RecordBatch], flush: int = _FLUSH) -> Iterator[pa.RecordBatch]:
-    """Counts (kind, key, n) of the texts; a key comes again each time its counter was given out."""
-    def batch(kind, keys, counts):
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
+    """Counts (kind, key, n) of (text, learn) rows; a key comes again each time its counter was given out."""
+    def batch(kinds, keys, counts):
+        return pa.RecordBatch.from_arrays([pa.array(kinds.astype(np.int32)), pa.array(keys.view(np.int64)),
                                            pa.array(counts)], ["kind", "key", "n"])
 
-    def grams(counter) -> Iterator[pa.RecordBatch]:
+    def grams(counter) -> pa.RecordBatch:
         keys, counts = counter.take()
-        for order in range(ORDER, -1, -1):
-            keys, counts = _counted(keys & np.uint64((1 << 8 * (order + 1)) - 1), counts)
-            yield batch(order, keys, counts)
+        return batch(keys >> _KIND_BIT, keys & _node(ORDER), counts)
+
+    def words(counter) -> pa.RecordBatch:
+        keys, counts = counter.take()
+        return batch(np.full(len(keys), _WORD), keys, counts)
 
     gram_counter, word_counter = _Counter(flush), _Counter(flush)
     for arrow in batches:
-        for _, _, data, at in bytetext.text_blocks(arrow.column(0)):
+        learn = pc.fill_null(arrow.column(1), False).to_numpy(zero_copy_only=False)
+        for start, end, data, at in bytetext.text_blocks(arrow.column(0)):
             symbols, rows = _symbols(data, at)
-            if gram_counter.add(_grams(symbols, rows)[0]):
-                yield from grams(gram_counter)
-            if word_counter.add(_word_hashes(symbols, rows)[0]):
-                yield batch(_WORD, *word_counter.take())
+            keys, first = _grams(symbols, rows)
+            kind = np.where(learn[start:end], _LEARNT, _HELD_OUT).astype(np.uint64) << _KIND_BIT
+            if gram_counter.add(keys | np.repeat(kind, np.diff(first))):
+                yield grams(gram_counter)
+            hashes, first = _word_hashes(symbols, rows)
+            if word_counter.add(hashes[np.repeat(learn[start:end], np.diff(first))]):
+                yield words(word_counter)
     if gram_counter.parts:
-        yield from grams(gram_counter)
+        yield grams(gram_counter)
     if word_counter.parts:
-        yield batch(_WORD, *word_counter.take())
+        yield words(word_counter)
 
 
-def corpus_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Counts (kind, key, n) over all texts: n-grams by length of context, and words."""
-    return (bytetext.bounded_batches(docs).select(text).mapInArrow(_batch_counts, "kind int, key bigint, n bigint")
+def corpus_counts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
+    """Counts (kind, key, n): n-grams of all texts, and words of those where ``train`` holds."""
+    return (bytetext.bounded_batches(docs).select(text, train.cast("boolean").alias("__learn"))
+            .mapInArrow(_batch_counts, "kind int, key bigint, n bigint")
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
@@ -204,27 +226,57 @@ class Trie:
         return found
 
 
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The least count that at most ``most`` keys of any kind reach, from a histogram of bounded size."""
-    step = F.floor(F.log2("n") * 8).alias("step")
-    rows = counts.groupBy("kind", step).agg(F.count("*").alias("keys"), F.min("n").alias("least")).collect()
-    least = 1
-    for kind in {r.kind for r in rows}:
-        total, reached = 0, 2**62
-        for r in sorted((r for r in rows if r.kind == kind), key=lambda r: -r.step):
-            total += r.keys
-            if total > most:
-                least = max(least, reached)
-                break
-            reached = r.least
-    return least
-
-
-def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.select("key", "n").toArrow()
+def _shorter(keys: np.ndarray, counts: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The trie's nodes of each order, from the counts of the longest."""
+    nodes = []
+    for order in reversed(orders):
+        keys, counts = _counted(keys & _node(order), counts)
+        nodes.insert(0, (keys, counts))
+    return nodes
+
+
+def _gram_scores(counts: DataFrame) -> DataFrame:
+    """(key, n, score) of every distinct n-gram, with its occurrences in all texts.
+
+    N-grams with the same three nearest bytes of context go to one task.  It
+    then has all longer contexts that they need; the nodes with up to two bytes
+    of context are few at any size of the corpus and go to every task.
+    """
+    grams = counts.where(F.col("kind") != _WORD)
+    low = grams.where(F.col("kind") == _LEARNT).groupBy(F.col("key").bitwiseAND(int(_node(_SHARED))).alias("key")).agg(
+        F.sum("n").alias("n"))
+    shared = counts.sparkSession.sparkContext.broadcast(_shorter(*_collect(low), range(_SHARED + 1)))
+
+    def each(batches):
+        parts = [b for b in batches if b.num_rows]
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        kind, keys, n = (table.column(c).to_numpy() for c in ("kind", "key", "n"))
+        keys, learnt = keys.view(np.uint64), kind == _LEARNT
+        trie = Trie(shared.value + _shorter(keys[learnt], n[learnt], range(_SHARED + 1, ORDER + 1)))
+        keys, n = _counted(keys, n)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(trie.score(keys))],
+                                         ["key", "n", "score"])
+
+    nearest = F.shiftright("key", 8).bitwiseAND(int(_node(_SHARED)))
+    return grams.repartition(nearest).mapInArrow(each, "key bigint, n bigint, score double")
+
+
+def _collect(counts: DataFrame, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
+    rows = counts.select("key", value).toArrow()
     keys = rows.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], rows.column("n").to_numpy()[order]
+    return keys[order], rows.column(value).to_numpy()[order]
+
+
+def _look_up(table: Table, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per row, the sum of its keys' values, how many the table knows, and the keys that it lacks."""
+    row = table.find(keys)
+    sums = np.concatenate([[0], np.cumsum(table.columns[0][row], dtype=np.float64)])[first]
+    seen = np.concatenate([[0], np.cumsum(row >= 0)])[first]
+    return np.diff(sums), np.diff(seen), pa.ListArray.from_arrays(pa.array((first - seen).astype(np.int32)),
+                                                                  pa.array(keys[row < 0].view(np.int64)))
 
 
 def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = MAX_NODES,
@@ -232,66 +284,71 @@ def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = M
     """``docs`` without its text, plus the scores of a model that learns from the rows where ``train`` holds.
 
     Adds n_tokens (words and the end), n_known, train_tokens, base_score and
-    score.  The trie keeps all contexts that are frequent enough for
-    ``max_nodes`` per order to be sent to every worker; rarer ones count as
-    unseen there.  Word counts are complete: frequent words are looked up in
-    the worker, all others by a join.  Null text is empty: it scores its end.
+    score.  All n-grams and words count, however rare: those that make up
+    1 / ``max_nodes`` or 1 / ``max_words`` of the corpus are looked up in the
+    worker, all others by a join.  Null text is empty: it scores its end.
     With nothing to learn from, every byte is equally likely.  Repeated rows
     score alike, and input columns of the added names are replaced.
     """
     spark = docs.sparkSession
     folder = config.run_folder(spark, "language-model")
-    corpus_counts(docs.where(train), text).write.parquet(f"{folder}/counts")
+    corpus_counts(docs, train, text).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     words = counts.where(F.col("kind") == _WORD)
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    documents = counts.where((F.col("kind") == 0) & (F.col("key") == _END[0])).agg(F.sum("n")).first()[0] or 0
+    ends = (F.col("kind") == _LEARNT) & (F.col("key").bitwiseAND(255) == _END[0])
+    documents = counts.where(ends).agg(F.sum("n")).first()[0] or 0
     total, distinct = size.n + documents, size.v + (documents > 0)  # every text has one end
-    grams = counts.where(F.col("kind") != _WORD)
-    kept = grams.where(F.col("n") >= _least_count(grams, max_nodes))
-    word_least = -(-total // max_words)  # at most max_words words reach it, and their share is alike at any size
+    _gram_scores(counts).write.parquet(f"{folder}/grams")
+    grams = spark.read.parquet(f"{folder}/grams")
+    # At most max_nodes n-grams and max_words words reach these counts, and their share is alike at any size.
+    gram_least = -(-(grams.agg(F.sum("n")).first()[0] or 0) // max_nodes)
+    word_least = -(-total // max_words)
     frequent, frequent_counts = _collect(words.where(F.col("n") >= word_least))
-    shared = spark.sparkContext.broadcast((Trie([_collect(kept.where(F.col("kind") == k)) for k in range(ORDER + 1)]),
+    shared = spark.sparkContext.broadcast((Table(*_collect(grams.where(F.col("n") >= gram_least), "score")),
                                            Table(frequent, np.log10(frequent_counts + 1.0))))
 
     def run(batch):
-        trie, known_words = shared.value
-        n, known, base, scores, rare = [], [], [], [], []
+        known_grams, known_words = shared.value
+        n, known, base, scores, rare_words, rare_grams = [], [], [], [], [], []
         for _, _, data, at in bytetext.text_blocks(batch.column(text)):
             symbols, rows = _symbols(data, at)
-            grams, first = _grams(symbols, rows)
-            scores.append(np.add.reduceat(trie.score(grams), first[:-1]))
+            keys, first = _grams(symbols, rows)
+            sums, _, rare = _look_up(known_grams, keys, first)
+            scores.append(sums)
+            rare_grams.append(rare)
             hashes, first = _word_hashes(symbols, rows)
-            row = known_words.find(hashes)
-            sums = np.concatenate([[0], np.cumsum(known_words.columns[0][row], dtype=np.float64)])
-            seen = np.concatenate([[0], np.cumsum(row >= 0)])
+            sums, seen, rare = _look_up(known_words, hashes, first)
             n.append(np.diff(first) + 1)
-            known.append(np.diff(seen[first]))
-            base.append(np.diff(sums[first]))
-            rare.append(pa.ListArray.from_arrays(pa.array((first - seen[first]).astype(np.int32)),
-                                                 pa.array(hashes[row < 0].view(np.int64))))
-        none = [np.zeros(0)]
+            known.append(seen)
+            base.append(sums)
+            rare_words.append(rare)
+        none, no_keys = [np.zeros(0)], [pa.array([], pa.list_(pa.int64()))]
         return {"n_tokens": pa.array(np.concatenate(n or none).astype(np.int64)),
                 "n_known": pa.array(np.concatenate(known or none).astype(np.int64)),
                 "base_score": pa.array(np.concatenate(base or none)),
                 "score": pa.array(np.concatenate(scores or none)),
-                "__rare": pa.concat_arrays(rare) if rare else pa.array([], pa.list_(pa.int64()))}
+                "__rare_words": pa.concat_arrays(rare_words or no_keys),
+                "__rare_grams": pa.concat_arrays(rare_grams or no_keys)}
 
     outputs = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     columns = [c for c in docs.columns if c not in (text, *outputs)]
     (bytetext.map_text(docs.select(*columns, text), "n_tokens bigint, n_known bigint, base_score double, "
-                       "score double, __rare array<bigint>", run)
+                       "score double, __rare_words array<bigint>, __rare_grams array<bigint>", run)
      .drop(text).withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{folder}/scored"))
     scored = spark.read.parquet(f"{folder}/scored")
-    rare = (scored.select("__row", F.explode("__rare").alias("key"))
-            .join(words.where(F.col("n") < word_least).select("key", "n"), "key")
-            .groupBy("__row").agg(F.count("*").alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__base")))
-    ends = float(np.log10(documents + 1))
-    smooth = float(np.log10(total + distinct + 1))
     zero = F.lit(0)
-    return scored.join(rare, "__row", "left").select(
+    rare_words = (scored.select("__row", F.explode("__rare_words").alias("key"))
+                  .join(words.where(F.col("n") < word_least).select("key", "n"), "key")
+                  .groupBy("__row").agg(F.count("*").alias("__known"), F.sum(F.log10(F.col("n") + 1)).alias("__base")))
+    rare_grams = (scored.select("__row", F.explode("__rare_grams").alias("key"))
+                  .join(grams.where(F.col("n") < gram_least).select("key", F.col("score").alias("__score")), "key")
+                  .groupBy("__row").agg(F.sum("__score").alias("__score")))
+    end = float(np.log10(documents + 1))
+    smooth = float(np.log10(total + distinct + 1))
+    return scored.join(rare_words, "__row", "left").join(rare_grams, "__row", "left").select(
         *columns, "n_tokens",
         (F.col("n_known") + F.coalesce("__known", zero) + int(documents > 0)).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("__base", zero) + ends - F.col("n_tokens") * smooth).alias("base_score"),
-        "score")
+        (F.col("base_score") + F.coalesce("__base", zero) + end - F.col("n_tokens") * smooth).alias("base_score"),
+        (F.col("score") + F.coalesce("__score", zero)).alias("score"))

@@ -79,8 +79,7 @@ def test_language_model_equals_plain_statements(documents, nodes):
         r = got[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), size)
         assert abs(r.base_score - base) < 1e-4
-        if nodes > 1000:
-            assert abs(r.score - _plain_ppm(learnt, t, ppm.ORDER)) < 1e-3
+        assert abs(r.score - _plain_ppm(learnt, t, ppm.ORDER)) < 1e-3
     assert ppm.score(docs.limit(0), F.lit(True)).count() == 0
     untrained = ppm.score(docs.where("doc_id = 3"), F.lit(False)).first()
     assert untrained.train_tokens == 0 and abs(untrained.score + 2 * math.log10(256)) < 1e-5
@@ -88,7 +87,7 @@ def test_language_model_equals_plain_statements(documents, nodes):
 
 def test_counts_are_whole_whichever_counter_was_just_given_out():
     texts = ["a b c d e f g h", "aa", "a a a a", "b c", "x y z", "a"]
-    batches = [pa.record_batch([pa.array([t])], ["text"]) for t in texts]
+    batches = [pa.record_batch([pa.array([t]), pa.array([True])], ["text", "learn"]) for t in texts]
 
     def totals(flush, last):
         found = Counter()
