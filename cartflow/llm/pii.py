@@ -34,13 +34,19 @@ _STRANGE = re.compile(r"[Ͱ-ԯ！-～\U0001d400-\U0001d7ff]")
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "|".join(_DIGITS)
-# Six or more spelled digits in a row; fewer are ordinary counting.
-_SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s,-]{{1,2}}(?:{_DIGIT})){{5,}}\b", re.I)
-_AT = r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
-_DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+|\.)"
+_SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s,()-]{{1,3}}(?:{_DIGIT}))*\b", re.I)
+# Fewer than six spelled digits in a row are ordinary counting, unless they continue a number.
+_LONG_RUN = 6
+_NUMBER_BEFORE = re.compile(r"(?:[0-9+.]|\bdot|[\[({<]\s?(?:dot|\.)\s?[\])}>])[\s()-]{0,3}\Z", re.I)
+_NUMBER_AFTER = re.compile(r"[\s()-]{0,3}(?:[0-9.]|dot\b|[\[({<]\s?(?:dot|\.)\s?[\])}>])", re.I)
+_AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
+_HIDDEN_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
+_DOT = rf"(?:{_HIDDEN_DOT}|\.)"
+_DIGIT_DOT = re.compile(rf"(?<=[0-9])(?:{_HIDDEN_DOT})(?=[0-9])", re.I)
 # At least one of the two marks must be a disguise; a plain "at" counts only with a "dot".
-_DISGUISED = re.compile(rf"\b[a-z0-9_%+-]+(?:{_DOT}[a-z0-9_%+-]+){{0,3}}(?P<at>{_AT})[a-z0-9-]+(?:{_DOT}[a-z0-9-]+){{1,4}}\b", re.I)
-_HINT = re.compile(r"[\[({<\s]at[\])}>\s]|[\[({<\s]dot[\])}>\s]", re.I)
+_DISGUISED = re.compile(rf"\b[a-z0-9_%+-]+(?:{_DOT}[a-z0-9_%+-]+){{0,3}}(?P<at>{_AT})[a-z0-9-]+(?:{_DOT}(?P<last>[a-z0-9-]+)){{1,4}}\b", re.I)
+# Stands in every disguised address.
+_HINT = re.compile(r"[\[({<\s](?:at|dot|@|\.)[\])}>\s]|\s@|@\s", re.I)
 _MARK = re.compile(rf"(?P<at>{_AT})|{_DOT}", re.I)
 
 
@@ -105,8 +111,15 @@ def normalise(text: str) -> tuple[str, list[int]] | None:
         plain = _STRANGE.sub(lambda m: _plain(m[0]), text)  # one character for one
         if plain != text:
             text, places = plain, list(range(len(text) + 1))
-    edits = [(m.start(), m.end(), "".join(_DIGITS[w.lower()] for w in re.findall(_DIGIT, m[0], re.I)))
-             for m in _SPELLED.finditer(text)]
+    edits = []
+    for m in _SPELLED.finditer(text):
+        digits = "".join(_DIGITS[w.lower()] for w in re.findall(_DIGIT, m[0], re.I))
+        if (len(digits) >= _LONG_RUN or _NUMBER_BEFORE.search(text[max(0, m.start() - 10):m.start()])
+                or _NUMBER_AFTER.match(text, m.end())):
+            edits.append((m.start(), m.end(), digits))
+    if edits:
+        text, places = _rewrite(text, places or list(range(len(text) + 1)), edits)
+    edits = [(m.start(), m.end(), ".") for m in _DIGIT_DOT.finditer(text)]
     if edits:
         text, places = _rewrite(text, places or list(range(len(text) + 1)), edits)
     edits = []
@@ -114,6 +127,8 @@ def normalise(text: str) -> tuple[str, list[int]] | None:
         for m in _DISGUISED.finditer(text):
             if m["at"].strip().lower() == "at" and not re.search(r"\bdot\b", text[m.end("at"):m.end()], re.I):
                 continue
+            if m["last"].isdigit():  # a time, a price or an IP address, not a domain
+                continue
             edits += [(m.start() + x.start(), m.start() + x.end(), "@" if x["at"] else ".") for x in _MARK.finditer(m[0])]
     if edits:
         text, places = _rewrite(text, places or list(range(len(text) + 1)), edits)

@@ -165,8 +165,15 @@ def test_disguised_identifiers_map_back_to_the_source(documents):
     # Made-up addresses and numbers, disguised for this test.
     cases = {"mail jo [at] example [dot] com now": "jo [at] example [dot] com", "jо@exаmple.com": "jо@exаmple.com",
              "jo dot doe at example dot com.": "jo dot doe at example dot com", "from １９２.168.0.1 x": "１９２.168.0.1",
-             "+1 five five five oh one two three four five six!": "+1 five five five oh one two three four five six"}
-    clean = ["look at example.com", "meet at noon. dot", "one two three", "Привет мир", *ODD]
+             "+1 five five five oh one two three four five six!": "+1 five five five oh one two three four five six",
+             "host 192 dot 168 dot 0 dot 1 is up": "192 dot 168 dot 0 dot 1", "host 192[.]168[.]0[.]1": "192[.]168[.]0[.]1",
+             "ping one nine two dot 168 dot zero dot one now": "one nine two dot 168 dot zero dot one",
+             "server at 10.one.two.3": "10.one.two.3", "john @ example.com": "john @ example.com",
+             "call +1 five five five 123 four five six seven.": "+1 five five five 123 four five six seven",
+             "call +1 (five five five) one two three 4567": "+1 (five five five) one two three 4567",
+             "john@example[.]com": "john@example[.]com"}
+    clean = ["look at example.com", "meet at noon. dot", "one two three", "Привет мир", "meet @ 5.30", "1. one 2. two 3. three 4. four",
+             "server two has 3 dots", *ODD]
     texts = [*cases, *clean, "jo@example.com and jo at example dot com"]
     got = {r.doc_id: r.pii for r in pii.find(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect()}
     for i, (text, hidden) in enumerate(cases.items()):
