@@ -109,6 +109,16 @@ class _Members:
             self.data += self.inflate.decompress(raw, size or 0)
         return self.data
 
+    def headers_end(self, start: int) -> int:
+        """Where the headers from ``start`` on end: at a blank line, however far, or with the member."""
+        size = start + _HEAD_BYTES
+        while True:
+            data = self.read(size)
+            end = data.find(b"\r\n\r\n", start)
+            if end >= 0 or self.inflate.eof:
+                return end if end >= 0 else len(data)
+            size = 2 * len(data)
+
 
 class WarcReader(DataSourceReader):
     """One partition per archive.  Equality and IN filters on header columns are applied to the headers."""
@@ -139,16 +149,15 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         with where.open_input_file(f"{folder}/{partition.value}") as file:
             for item in _Members(file):
-                head, _, _ = item.read(_HEAD_BYTES).partition(b"\r\n\r\n")
-                headers = _headers(head)
+                head = item.headers_end(0)
+                headers = _headers(item.data[:head])
                 row = {c: _value(headers, c) for c in _FIELDS}
                 if any(row[c] not in values for c, values in self.wanted):
                     continue
-                data = item.read(None if self.with_payload and row["record_type"] != "revisit" else _HEAD_BYTES)
-                http, _, body = data[len(head) + 4:].partition(b"\r\n\r\n")
-                length = int(headers["content-length"])
-                payload = body[:length - len(http) - 4] if self.with_payload and row["record_type"] != "revisit" else None
-                stated = _headers(http).get("content-length")
+                block, http = head + 4, item.headers_end(head + 4)
+                end = block + int(headers["content-length"])
+                payload = item.read(None)[http + 4:end] if self.with_payload and row["record_type"] != "revisit" else None
+                stated = _headers(item.data[block:http]).get("content-length")
                 rows.append(row | {"payload": payload, "payload_length": int(stated) if stated else None})
                 size += len(payload or b"") + 200
                 if size > _BATCH_BYTES:

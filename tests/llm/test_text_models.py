@@ -217,6 +217,29 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
     assert gzip.decompress(warc.member(records[3])) == records[3]
 
 
+def test_headers_of_any_length_are_read(spark, tmp_path):
+    # Made-up pages with random urls that stay long when compressed.
+    rng = random.Random(5)
+    urls = ["http://a/" + "".join(rng.choice("abcdefghijklmnop0123456789") for _ in range(n)) for n in (16_200, 70_000, 5)]
+    pages = spark.createDataFrame([(i, u, f"page {i} " * 3000) for i, u in enumerate(urls)],
+                                  "page_id bigint, url string, html string")
+    warc.register(spark)
+    own, other = str(tmp_path / "own"), tmp_path / "other"
+    warc.page_records(pages).write.format("warc").mode("append").save(own)
+    other.mkdir()
+    row = dict(record_id="0", record_type="response", url="u", refers_to=None, payload_digest=None, payload_length=None)
+    cookie = b"HTTP/1.1 200 OK\r\nSet-Cookie: " + urls[1].encode() + b"\r\nContent-Length: 3\r\n\r\nabc"
+    head = warc.record(row | {"payload": b""}).split(b"Content-Length")[0]
+    (other / "a.warc.gz").write_bytes(gzip.compress(head + b"Content-Length: %d\r\n\r\n" % len(cookie) + cookie + b"\r\n\r\n"))
+    for payload in ("true", "false"):
+        got = spark.read.format("warc").option("payload", payload).load(own).collect()
+        assert {int(r.record_id): r.url for r in got} == dict(enumerate(urls))
+        assert {r.payload_length for r in got} == {21_000}
+        assert {r.payload for r in got} == ({f"page {i} ".encode() * 3000 for i in range(3)} if payload == "true" else {None})
+        r = spark.read.format("warc").option("payload", payload).load(str(other)).first()
+        assert (r.payload_length, r.payload) == (3, b"abc" if payload == "true" else None)
+
+
 def test_empty_archive(spark, tmp_path):
     warc.register(spark)
     folder = str(tmp_path / "none")
