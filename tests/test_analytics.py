@@ -256,3 +256,18 @@ def test_recommendations_with_ids_beyond_int_range(spark):
     recs = baskets.product_recommendations(items, orders, k=3).collect()
     assert {r.user_id for r in recs} == {big * 5, big * 5 + 1}
     assert {r.product_id for r in recs} <= {big + p for p in range(1, 5)}
+
+
+def test_customers_of_unpaired_products_get_full_recommendations(spark):
+    from cartflow.operators import baskets
+    # Made-up orders: customer 0 bought only product 99, which stands alone in its order.
+    baskets_of = {0: [99], **{u: [1 + u % 5, 1 + (u + 1) % 5, 10 + u] for u in range(1, 12)}}
+    items = spark.createDataFrame([(f"o{u}", p, 1) for u, ps in baskets_of.items() for p in ps],
+                                  "order_id string, product_id bigint, quantity bigint")
+    orders = spark.createDataFrame([(f"o{u}", u) for u in baskets_of], "order_id string, user_id bigint")
+    recs = baskets.product_recommendations(items, orders, k=10).collect()
+    ranks = collections.defaultdict(list)
+    for r in recs:
+        ranks[r.user_id].append(r.rank)
+        assert r.already_bought == (r.product_id in baskets_of[r.user_id])
+    assert {u: sorted(found) for u, found in ranks.items()} == {u: list(range(1, 11)) for u in baskets_of}
