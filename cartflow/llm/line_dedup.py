@@ -4,22 +4,43 @@ A menu, banner or notice stands on a large share of one site's pages, while
 a sentence stands on few.  Per site, the pages that contain a line are
 divided by all pages of the site, and lines above a ratio are removed.
 Copies of a page count once, so a page that was fetched often does not turn
-its own sentences into boilerplate.
+its own sentences into boilerplate.  Nor do near copies: a line is boilerplate
+only if the pages that contain it differ in the rest of their text.  How much
+they differ is told by samples, a word triple per page and hash order: pages
+with the same text mostly give the same triple.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RATIO = 0.02
 MIN_PAGES = 5
+MIN_OWN = 0.1  # share of a page's text that is its own; pages with less are near copies
+_ORDERS = [int(x) for x in np.random.default_rng(5).integers(-2**63, 2**63, 8)]
 
 
 def _lines(text):
     return F.split(text, "\n", -1)
 
 
+def _samples(text: Column) -> Column:
+    """Per hash order, the hash of the text's first word triple."""
+    words = F.split(F.trim(text), r"\s+")
+    triples = F.transform(F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words))),
+                          lambda x: F.xxhash64(x))
+    # The array of one binds the triples to a name, so they are made once and not per order.
+    return F.transform(F.array(triples), lambda t: F.array(
+        *[F.array_min(F.transform(t, lambda x, o=o: x.bitwiseXOR(F.lit(o)))) for o in _ORDERS]))[0]
+
+
+def _same_site(site: str) -> Column:
+    # The second key makes Spark shuffle the grouped side again; only then can it split a large site at run time.
+    return (F.col(site) == F.col("__site")) & (F.xxhash64(site) == F.xxhash64("__site"))
+
+
 def boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
                 max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per site, the hashes of its boilerplate lines.
@@ -30,13 +51,20 @@ def boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     filled = F.filter(_lines(F.col(text)), lambda x: F.trim(x) != "")
     pages = (docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
              .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                     F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x))).alias("lines"))
+                     F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x))).alias("lines"),
+                     _samples(F.col(text)).alias("samples"))
              .dropDuplicates(["site", "page"]))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     counts = (pages.select("site", F.explode("lines").alias("line"))
               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    return (counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
-            .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
+    frequent = (counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
+                .groupBy(F.col("site").alias("__site")).agg(F.collect_list("line").alias("frequent")))
+    on_pages = pages.join(frequent, _same_site("site")).select(
+        "site", "samples", F.explode(F.array_intersect("lines", "frequent")).alias("line"))
+    texts = sum(F.approx_count_distinct(F.col("samples")[i]) for i in range(len(_ORDERS))) / len(_ORDERS)
+    differ = on_pages.groupBy("site", "line").agg(F.count("*").alias("n"), texts.alias("texts")).where(
+        F.col("texts") - 1 > MIN_OWN * (F.col("n") - 1))
+    return differ.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
@@ -51,9 +79,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
     lines = _lines(F.col(text))
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("boilerplate"), F.xxhash64(x)))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    # The second key makes Spark shuffle the grouped side again; only then can it split a large site at run time.
-    same_site = (F.col(site) == F.col("__site")) & (F.xxhash64(site) == F.xxhash64("__site"))
-    joined = docs.select(*columns).withColumnRenamed("boilerplate", "__boilerplate").join(found, same_site, "left")
+    joined = docs.select(*columns).withColumnRenamed("boilerplate", "__boilerplate").join(found, _same_site(site), "left")
     cleaned = joined.withColumn("__kept", F.when(F.col("boilerplate").isNotNull(), kept))
     changed = F.when(F.col("__kept").isNotNull(), F.size(lines) - F.size("__kept")).otherwise(0)
     return cleaned.select(

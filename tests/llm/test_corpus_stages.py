@@ -65,6 +65,21 @@ def test_copies_of_one_page_do_not_make_its_lines_boilerplate(documents):
     assert line_dedup.drop_boilerplate(documents(rows)).where("removed_lines > 0").count() == 0
 
 
+def test_near_copies_keep_their_lines_and_lose_the_menu(documents):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(500)]
+    menu = "Home | News | About\nContact us\nImprint"
+    story = [_sentence(rng, words, 12) for _ in range(10)]
+    rows = []
+    for i in range(60):  # near copies, each with one word changed
+        copy = [line.split() for line in story]
+        copy[rng.randrange(10)][rng.randrange(12)] = f"changed{i}"
+        rows.append((i, "\n".join([menu, *map(" ".join, copy)]), "en", "a"))
+    rows += [(100 + i, "\n".join([menu, *[_sentence(rng, words, 12) for _ in range(4)]]), "en", "a") for i in range(120)]
+    for r in line_dedup.drop_boilerplate(documents(rows)).collect():
+        assert r.removed_lines == 3 and r.text == dict((x[0], x[1]) for x in rows)[r.doc_id][len(menu) + 1:]
+
+
 def test_near_duplicate_groups_match_comparing_every_pair(documents):
     rng = random.Random(5)
     words = [f"w{i}" for i in range(300)]
