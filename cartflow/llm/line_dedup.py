@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 MAX_RATIO = 0.02
 MIN_PAGES = 5
 MIN_OWN = 0.1  # share of a page's text that is its own; pages with less are near copies
-_ORDERS = [int(x) for x in np.random.default_rng(5).integers(-2**63, 2**63, 8)]
+_ORDERS = [int(x) for x in np.random.default_rng(5).integers(-2**63, 2**63, 3)]
+_SAMPLES = 2 * (1 + len(_ORDERS))
 
 
 def _lines(text):
@@ -27,13 +28,14 @@ def _lines(text):
 
 
 def _samples(text: Column) -> Column:
-    """Per hash order, the hash of the text's first word triple."""
+    """Per hash order, the hashes of the text's first and last word triple."""
     words = F.split(F.trim(text), r"\s+")
     triples = F.transform(F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words))),
                           lambda x: F.xxhash64(x))
     # The array of one binds the triples to a name, so they are made once and not per order.
-    return F.transform(F.array(triples), lambda t: F.array(
-        *[F.array_min(F.transform(t, lambda x, o=o: x.bitwiseXOR(F.lit(o)))) for o in _ORDERS]))[0]
+    orders = F.transform(F.array(triples), lambda t: F.array(
+        t, *[F.transform(t, lambda x, o=o: x.bitwiseXOR(F.lit(o))) for o in _ORDERS]))[0]
+    return F.flatten(F.transform(orders, lambda t: F.array(F.array_min(t), F.array_max(t))))
 
 
 def _same_site(site: str) -> Column:
@@ -61,7 +63,7 @@ def boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
                 .groupBy(F.col("site").alias("__site")).agg(F.collect_list("line").alias("frequent")))
     on_pages = pages.join(frequent, _same_site("site")).select(
         "site", "samples", F.explode(F.array_intersect("lines", "frequent")).alias("line"))
-    texts = sum(F.approx_count_distinct(F.col("samples")[i]) for i in range(len(_ORDERS))) / len(_ORDERS)
+    texts = sum(F.approx_count_distinct(F.col("samples")[i]) for i in range(_SAMPLES)) / _SAMPLES
     differ = on_pages.groupBy("site", "line").agg(F.count("*").alias("n"), texts.alias("texts")).where(
         F.col("texts") - 1 > MIN_OWN * (F.col("n") - 1))
     return differ.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
