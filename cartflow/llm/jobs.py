@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow import config
-from cartflow.llm import (decontaminate, fingerprints, language_id, line_dedup, packing, pii, ppm, quality,
-                          simhash_dedup, tokens, warc)
+from cartflow.llm import (decontaminate, fingerprints, language_id, line_dedup, main_text, packing, pii, ppm, quality,
+                          simhash_dedup, tokens, vector_clusters, warc)
 from cartflow.sources.tables import table_path
 
 
@@ -121,3 +121,15 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(revisit, F.col("payload_length")).otherwise(F.length("payload")).cast("bigint").alias("payload_bytes"),
         F.when(revisit, F.col("payload_digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         "record_type", F.col("refers_to").cast(key).alias("refers_to"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article's text of every page, without menus, notices, adverts and comments."""
+    found = main_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and distance of every whole embedding, with the spread of its cluster and of all."""
+    found = vector_clusters.cluster(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", vector_clusters.centroid_digest(F.col("centroid"))).drop("centroid")

@@ -1,6 +1,7 @@
 """Plain-Python statements of what the text operators return, for small inputs."""
 
 import re
+from functools import lru_cache
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -45,3 +46,67 @@ def benchmark_hits(text: str | None, items: dict, window: int = 10) -> tuple[int
                     hit.update(range(p, p + n))
                     found.add(item)
     return len(words), len(hit), found
+
+
+def turn_faults(turns: list) -> list:
+    """Each (role, text) with its first fault: blank, duplicate, truncated or None."""
+    seen, found = set(), []
+    for role, text in turns:
+        marks = re.findall(r"[^\x20\x09-\x0D]", text)
+        fault = "blank" if not marks else "duplicate" if (role, text) in seen else "truncated" if marks[-1] not in ".!?" else None
+        seen.add((role, text))
+        found.append((role, text, fault))
+    return found
+
+
+def cheapest_repair(turns: list) -> tuple[int, str]:
+    """Cost and edits of the cheapest repair, trying every edit at every turn."""
+    turns = turn_faults(turns)
+
+    def after(last, role):
+        allowed = {"s": ("",), "u": ("", "s", "a"), "a": ("u",)}.get(role, ())
+        return role if last in allowed else None
+
+    @lru_cache(None)
+    def best(i, last, inserted):
+        ways = [(0, "")] if i == len(turns) and last in ("", "a") else []
+
+        def add(cost, edit, rest):
+            if rest:
+                ways.append((cost + rest[0], edit + rest[1]))
+
+        for role in "ua":
+            if inserted < 2 and after(last, role):
+                add(3, "I", best(i, after(last, role), inserted + 1))
+        if i < len(turns):
+            kind, _, fault = turns[i]
+            add(4, "D", best(i + 1, last, 0))
+            if fault not in ("blank", "duplicate"):
+                more = 3 * (fault == "truncated")
+                for edit, cost, role in [("K", 0, kind[:1]), ("R", 3, "u"), ("R", 3, "a")]:
+                    if after(last, role):
+                        add(cost + more, edit, best(i + 1, after(last, role), 0))
+        return min(ways, default=None)
+
+    for i in range(len(turns), 0, -50):  # so that long conversations don't recurse too deep
+        for last in ("", "s", "u", "a"):
+            best(i, last, 0)
+    return best(0, "", 0)
+
+
+def nearest_centroids(rows: list, k: int, rounds: int) -> dict:
+    """Per key, cluster and squared distance, with every distance computed."""
+    import hashlib
+    import math
+    kept = [(key, [math.floor(256 * x) for x in v]) for key, v in rows
+            if v is not None and len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)]
+    order = sorted(kept, key=lambda r: hashlib.sha256(f"2:{r[0]}".encode()).hexdigest())
+    centroids = [v for _, v in order[:k]]
+    for step in range(rounds + 1):
+        found = [min((sum((a - b) ** 2 for a, b in zip(v, c)), j) for j, c in enumerate(centroids)) for _, v in kept]
+        if step < rounds:
+            for j in range(len(centroids)):
+                own = [v for (_, v), (_, at) in zip(kept, found) if at == j]
+                if own:
+                    centroids[j] = [sum(x) // len(own) for x in zip(*own)]
+    return {key: (j, d) for (key, _), (d, j) in zip(kept, found)}
