@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from cartflow import config
 from cartflow.functions.times import parse_time
-from cartflow.operators import (adjusted_revenue, analyses, audits, baskets, customers, enrich, forecast,
-                                history, ingest, lookups, models, reconcile, sketches)
+from cartflow.operators import (activity, adjusted_revenue, analyses, audits, baskets, customers, enrich,
+                                forecast, history, ingest, ledger, lookups, models, network, reconcile, sequences, sketches)
 from cartflow.plans import model_tests
 from cartflow.plans import warehouse_jobs as wj
 from cartflow.sources import messages as msg_io
 from cartflow.sources.tables import read_table, stream_table
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming import jobs as streams
+from cartflow.streaming import matching
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -397,7 +398,7 @@ def incremental_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.customer_city_history(_t(spark, data_dir, "raw_orders"))
+    return history.customer_city_history(_t(spark, data_dir, "raw_orders"), config.run_folder(spark, "city-history"))
 
 
 # --- customers, sketches, baskets, forecasts ---------------------------------------------
@@ -529,3 +530,47 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, "trending-stream")
     streams.stream_product_units(stream_table(spark, data_dir, "order_messages"), wh, wh.path("_checkpoint"))
     return streams.trending_products(wh)
+
+
+def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match returns to their orders, both read as streams."""
+    wh = _warehouse(spark, "refund-stream")
+    matching.stream_refund_matching(stream_table(spark, data_dir, "raw_orders"),
+                                    stream_table(spark, data_dir, "cancellation_messages"), wh, wh.path("_checkpoint"))
+    return matching.matched_refunds(wh)
+
+
+def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "burst-stream")
+    matching.stream_order_bursts(stream_table(spark, data_dir, "order_messages"), wh, wh.path("_checkpoint"))
+    return matching.order_bursts(wh)
+
+
+# --- customers over time, sequences and networks --------------------------------------
+
+def order_revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.order_revenue_ledger(_t(spark, data_dir, "raw_orders"), config.run_folder(spark, "ledger"))
+
+
+def revenue_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.revenue_level_changes(moving_average_revenue(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary per day, then answer from the summaries alone."""
+    wh = _warehouse(spark, "active-customers")
+    wh.replace(activity.daily_summaries(_t(spark, data_dir, "raw_orders")), "daily_customers")
+    return activity.rolling_active_customers(wh.table("daily_customers"))
+
+
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.time_to_next_order(_t(spark, data_dir, "raw_orders"))
+
+
+def category_buying_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases = sequences.category_days(_t(spark, data_dir, "raw_orders"), _t(spark, data_dir, "raw_order_items"))
+    return sequences.category_buying_sequences(purchases, config.run_folder(spark, "sequences"))
+
+
+def product_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.product_importance(product_pair_counts(spark, data_dir), config.run_folder(spark, "network"))
