@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_PIECES = 20_000
-EXCHANGES = 5000  # per group, after which the search ends
-_GIVERS = 20      # lightest bins from which an exchange is tried
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
@@ -41,48 +39,76 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _exchange(sizes: np.ndarray, bins: np.ndarray, free: np.ndarray, light: int) -> bool:
-    """One move, swap or two-for-one swap from bin ``light`` to a bin at least as full; False if none is left."""
-    own = np.flatnonzero(bins == light)
-    others = np.flatnonzero((bins != light) & (free[bins] > 0) & (free[bins] <= free[light]))
-    gain_room = free[bins[others]]
-
-    def give(mine: np.ndarray, theirs: np.ndarray, to: int) -> bool:
-        moved = int(sizes[mine].sum() - sizes[theirs].sum())
-        bins[mine], bins[theirs] = to, light
-        free[to] -= moved
-        free[light] += moved
-        return True
-
-    room = np.where(free <= free[light], free, 0)
-    room[light] = 0
-    for i in own[np.argsort(-sizes[own])]:
-        fits = np.flatnonzero(room >= sizes[i])
-        if len(fits):
-            return give(np.array([i]), np.zeros(0, np.int64), int(fits[np.argmin(room[fits])]))
-    singles = [(int(sizes[i]), [i]) for i in own]
-    doubles = [(int(sizes[i] + sizes[j]), [i, j]) for k, i in enumerate(own) for j in own[k + 1:]]
-    for total, mine in [*dict(singles).items(), *dict(doubles).items()]:
-        gain = total - sizes[others]
-        gain[(gain > gain_room) | (gain <= 0)] = 0
-        if len(gain) and gain.max() > 0:
-            best = others[np.argmax(gain)]
-            return give(np.array(mine), np.array([best]), int(bins[best]))
-    return False
+class _Exchanges:
+    """Finds exchanges between underfull bins from a table of the pieces in them by size and their bin's room."""
+
+    def __init__(self, sizes: np.ndarray, bins: np.ndarray, capacity: int):
+        self.sizes, self.capacity = sizes, capacity
+        self.free = capacity - np.bincount(bins, weights=sizes, minlength=1).astype(np.int64)
+        self.pieces: list[list[int]] = [[] for _ in self.free]
+        for i, b in enumerate(bins.tolist()):
+            self.pieces[b].append(i)
+        # Bins that hold a piece of a size (0: no piece) and have at most so much room, both by number.
+        self.upto = np.zeros((capacity + 1, capacity + 2), np.int32)
+        self.holders: dict[tuple[int, int], set[int]] = {}
+        for b in np.flatnonzero(self.free > 0).tolist():
+            self._count(b, 1)
+
+    def _count(self, b: int, sign: int) -> None:
+        room = int(self.free[b])
+        if 0 < room < self.capacity:
+            for size in {0, *self.sizes[self.pieces[b]].tolist()}:
+                self.upto[size, room + 1:] += sign
+                holders = self.holders.setdefault((size, room), set())
+                holders.add(b) if sign > 0 else holders.discard(b)
+
+    def improve(self, light: int) -> bool:
+        """One move, or swap of one or two pieces for one, from bin ``light`` that raises the sum of squared fills."""
+        self._count(light, -1)
+        own, room = self.pieces[light], int(self.free[light])
+        given = {int(self.sizes[i]): (i,) for i in own}
+        given |= {int(self.sizes[i] + self.sizes[j]): (i, j) for k, i in enumerate(own) for j in own[k + 1:]}
+        totals = np.array(list(given), np.int64)
+        # The other bin needs room for the gain, and must end up fuller than this one was.
+        gain = totals[:, None] - np.arange(self.capacity + 1)
+        most = np.clip(room + gain, 0, self.capacity + 1)
+        size = np.arange(self.capacity + 1)[None, :]
+        found = (gain > 0) & (self.upto[size, most] > self.upto[size, np.clip(gain, 0, self.capacity + 1)])
+        if found.any():
+            best = int(np.where(found, gain, 0).argmax())
+            total, wanted = int(totals[best // (self.capacity + 1)]), best % (self.capacity + 1)
+            moved = total - wanted
+            # The tightest bin that fits.
+            row = self.upto[wanted]
+            other_room = int(np.searchsorted(row, row[moved] + 1)) - 1
+            other = min(self.holders[wanted, other_room])
+            self._count(other, -1)
+            back = next(([i] for i in self.pieces[other] if self.sizes[i] == wanted), []) if wanted else []
+            gone = given[total]
+            self.pieces[light] = [i for i in own if i not in gone] + back
+            self.pieces[other] = [i for i in self.pieces[other] if i not in back] + list(gone)
+            self.free[other] -= moved
+            self.free[light] += moved
+            self._count(other, 1)
+        self._count(light, 1)
+        return bool(found.any())
 
 
 def pack_group(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """A bin per piece; stops at the least possible number of bins or when no exchange is found."""
+    """A bin per piece; ends at the least possible number of bins, or when no two bins have an exchange left."""
     bins = best_fit(sizes, capacity)
-    for _ in range(EXCHANGES if len(sizes) else 0):
-        load = np.bincount(bins, weights=sizes).astype(np.int64)
-        used = np.flatnonzero(load)
-        if len(used) <= -(-int(sizes.sum()) // capacity):
-            break
-        free = np.where(load > 0, capacity - load, 0)
-        givers = used[(free[used] > 0)]
-        if not any(_exchange(sizes, bins, free, int(g)) for g in givers[np.argsort(load[givers], kind="stable")][:_GIVERS]):
-            break
+    least = -(-int(sizes.sum()) // capacity)
+    if len(sizes) == 0 or bins.max() + 1 <= least:
+        return bins
+    state = _Exchanges(sizes, bins, capacity)
+    changed = True
+    while changed and (state.free < capacity).sum() > least:
+        changed = False
+        for b in np.argsort(-state.free, kind="stable").tolist():
+            while 0 < state.free[b] < capacity and state.improve(b):
+                changed = True
+    for b, own in enumerate(state.pieces):
+        bins[own] = b
     return bins
 
 
