@@ -3,88 +3,66 @@
 A menu, banner or notice stands on a large share of one site's pages, while
 a sentence stands on few.  Per site, the pages that contain a line are
 divided by all pages of the site, and lines above a ratio are removed.
-Copies of a page count once, so a page that was fetched often does not turn
-its own sentences into boilerplate.  Nor do near copies: a line is boilerplate
-only if the pages that contain it differ in the rest of their text.  How much
-they differ is told by samples, a word triple per page and hash order: pages
-with the same text mostly give the same triple.
+Exact copies of a page count once.  The page with the least key keeps such a
+line, so a story that many near copies repeat isn't lost altogether.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartflow import config
+
 MAX_RATIO = 0.02
 MIN_PAGES = 5
-MIN_OWN = 0.1  # share of a page's text that is its own; pages with less are near copies
-_ORDERS = [int(x) for x in np.random.default_rng(5).integers(-2**63, 2**63, 3)]
-_SAMPLES = 2 * (1 + len(_ORDERS))
-
-
-def _lines(text):
-    return F.split(text, "\n", -1)
-
-
-def _samples(text: Column) -> Column:
-    """Per hash order, the hashes of the text's first and last word triple."""
-    words = F.split(F.trim(text), r"\s+")
-    triples = F.transform(F.arrays_zip(words, F.slice(words, 2, F.size(words)), F.slice(words, 3, F.size(words))),
-                          lambda x: F.xxhash64(x))
-    # The array of one binds the triples to a name, so they are made once and not per order.
-    orders = F.transform(F.array(triples), lambda t: F.array(
-        t, *[F.transform(t, lambda x, o=o: x.bitwiseXOR(F.lit(o))) for o in _ORDERS]))[0]
-    return F.flatten(F.transform(orders, lambda t: F.array(F.array_min(t), F.array_max(t))))
 
 
-def _same_site(site: str) -> Column:
-    # The second key makes Spark shuffle the grouped side again; only then can it split a large site at run time.
-    return (F.col(site) == F.col("__site")) & (F.xxhash64(site) == F.xxhash64("__site"))
+def _line_hashes(text: Column) -> Column:
+    """A hash per line; null for blank lines."""
+    return F.transform(F.split(text, "\n", -1), lambda x: F.when(F.trim(x) != "", F.xxhash64(x)))
 
 
-def boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
+def boilerplate(docs: DataFrame, site: str = "source", text: str = "text", key: str = "doc_id",
                 max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per site, the hashes of its boilerplate lines.
+    """Per site, the hashes of its boilerplate lines, each with the least key of a page that has it.
 
     A site has at most (distinct lines per page) / ``max_ratio`` such lines,
     so the array stays small however many pages the site has.
     """
-    filled = F.filter(_lines(F.col(text)), lambda x: F.trim(x) != "")
     pages = (docs.where(F.col(site).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
-                     F.array_distinct(F.transform(filled, lambda x: F.xxhash64(x))).alias("lines"),
-                     _samples(F.col(text)).alias("samples"))
-             .dropDuplicates(["site", "page"]))
+             .select(F.col(site).alias("site"), F.col(key).alias("key"), F.xxhash64(text).alias("page"),
+                     F.array_distinct(F.array_compact(_line_hashes(F.col(text)))).alias("lines"))
+             .groupBy("site", "page").agg(F.min("key").alias("key"), F.first("lines").alias("lines")))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    counts = (pages.select("site", F.explode("lines").alias("line"))
-              .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    frequent = (counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
-                .groupBy(F.col("site").alias("__site")).agg(F.collect_list("line").alias("frequent")))
-    on_pages = pages.join(frequent, _same_site("site")).select(
-        "site", "samples", F.explode(F.array_intersect("lines", "frequent")).alias("line"))
-    texts = sum(F.approx_count_distinct(F.col("samples")[i]) for i in range(_SAMPLES)) / _SAMPLES
-    differ = on_pages.groupBy("site", "line").agg(F.count("*").alias("n"), texts.alias("texts")).where(
-        F.col("texts") - 1 > MIN_OWN * (F.col("n") - 1))
-    return differ.groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
+    counts = (pages.select("site", "key", F.explode("lines").alias("line"))
+              .groupBy("site", "line").agg(F.count("*").alias("n"), F.min("key").alias("keeper")).where(F.col("n") >= min_pages))
+    return (counts.join(totals, "site").where(F.col("n") > max_ratio * F.col("pages"))
+            .groupBy("site").agg(F.collect_list(F.struct("line", "keeper")).alias("boilerplate")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
+def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", key: str = "doc_id",
                      max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``docs`` without boilerplate lines, plus removed_lines, their number per document.
 
     No document is dropped: one made of boilerplate alone keeps an empty
     text.  Null text stays null, documents without a site and blank lines
-    stay as they are, and repeated rows are cleaned alike.
+    stay as they are, repeated rows are cleaned alike, and a document without
+    a key keeps no boilerplate.
     """
-    found = boilerplate(docs, site, text, max_ratio, min_pages).withColumnRenamed("site", "__site")
-    lines = _lines(F.col(text))
-    kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("boilerplate"), F.xxhash64(x)))
+    spark = docs.sparkSession
+    folder = config.run_folder(spark, "boilerplate")
+    # Stored, so that Spark knows its size: it is sent to the documents if small, else large sites are split.
+    boilerplate(docs, site, text, key, max_ratio, min_pages).write.parquet(folder)
+    found = spark.read.parquet(folder).select(F.col("site").alias("__site"), F.col("boilerplate").alias("__found"))
     columns = [c for c in docs.columns if c != "removed_lines"]
-    joined = docs.select(*columns).withColumnRenamed("boilerplate", "__boilerplate").join(found, _same_site(site), "left")
-    cleaned = joined.withColumn("__kept", F.when(F.col("boilerplate").isNotNull(), kept))
-    changed = F.when(F.col("__kept").isNotNull(), F.size(lines) - F.size("__kept")).otherwise(0)
+    joined = docs.select(*columns).join(found, F.col(site) == F.col("__site"), "left")
+    kept_here = F.transform(F.filter("__found", lambda b: b["keeper"] == F.col(key)), lambda b: b["line"])
+    gone = F.array_except(F.array_intersect(_line_hashes(F.col(text)), F.col("__found.line")), kept_here)
+    marked = joined.withColumn("__gone", F.when(F.col("__found").isNotNull(), gone)).drop("__site", "__found")
+    lines = F.split(F.col(text), "\n", -1)
+    stays = F.filter(lines, lambda x: ~F.array_contains("__gone", F.xxhash64(x)))
+    cleaned = marked.withColumn("__kept", F.when(F.size("__gone") > 0, stays))
     return cleaned.select(
-        *[F.when(changed > 0, F.array_join("__kept", "\n")).otherwise(F.col(text)).alias(text) if c == text
-          else F.col("__boilerplate" if c == "boilerplate" else c).alias(c) for c in columns],
-        changed.alias("removed_lines"))
+        *[F.coalesce(F.array_join("__kept", "\n"), F.col(text)).alias(text) if c == text else F.col(c) for c in columns],
+        F.when(F.col("__kept").isNotNull(), F.size(lines) - F.size("__kept")).otherwise(0).alias("removed_lines"))
