@@ -39,15 +39,20 @@ _SPELLED = re.compile(rf"\b(?:{_DIGIT})(?:[\s,()-]{{1,3}}(?:{_DIGIT}))*\b", re.I
 _LONG_RUN = 6
 _NUMBER_BEFORE = re.compile(r"(?:[0-9+.]|\bdot|[\[({<]\s?(?:dot|\.)\s?[\])}>])[\s()-]{0,3}\Z", re.I)
 _NUMBER_AFTER = re.compile(r"[\s()-]{0,3}(?:[0-9.]|dot\b|[\[({<]\s?(?:dot|\.)\s?[\])}>])", re.I)
-_AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
-_HIDDEN_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+"
-_DOT = rf"(?:{_HIDDEN_DOT}|\.)"
+_GAP = r"\s{0,3}"
+_HIDDEN_DOT = rf"{_GAP}[\[({{<]{_GAP}(?:dot|\.){_GAP}[\])}}>]{_GAP}|\s{{1,3}}dot\s{{1,3}}"
 _DIGIT_DOT = re.compile(rf"(?<=[0-9])(?:{_HIDDEN_DOT})(?=[0-9])", re.I)
-# At least one of the two marks must be a disguise; a plain "at" counts only with a "dot".
-_DISGUISED = re.compile(rf"\b[a-z0-9_%+-]+(?:{_DOT}[a-z0-9_%+-]+){{0,3}}(?P<at>{_AT})[a-z0-9-]+(?:{_DOT}(?P<last>[a-z0-9-]+)){{1,4}}\b", re.I)
-# Stands in every disguised address.
-_HINT = re.compile(r"[\[({<\s](?:at|dot|@|\.)[\])}>\s]|\s@|@\s", re.I)
-_MARK = re.compile(rf"(?P<at>{_AT})|{_DOT}", re.I)
+# A disguised address is read to both sides of each "at" or @: its domain forwards, its name backwards on reversed text.
+_AT = re.compile(rf"[\[({{<]{_GAP}(?:at|@){_GAP}[\])}}>]|(?<=\s)at(?=\s)|@", re.I)
+_DOT = re.compile(rf"{_HIDDEN_DOT}|\.", re.I)
+_DOMAIN_HIDDEN = re.compile(rf"{_GAP}(?P<all>[a-z0-9-]+(?:(?:{_HIDDEN_DOT}|\.)(?P<last>[a-z0-9-]+))+)(?!\w)", re.I)
+_TOD = rf"(?:{_GAP}[\])}}>]{_GAP}(?:tod|\.){_GAP}[\[({{<]{_GAP}|\s{{1,3}}tod\s{{1,3}}|\.)"
+_NAME_REVERSED = re.compile(rf"{_GAP}(?P<all>[a-z0-9_%+-]+(?:{_TOD}[a-z0-9_%+-]+)*)(?!\w)", re.I)
+_NAME_REACH = 256  # characters read backwards; names may have 64
+# Ends of domains that aren't common words; only these are believed after an "at" that could be the word.
+_TOP_LEVEL = frozenset(
+    "com org net edu gov mil int info biz io dev app ai tv ar au br ca ch cl cn cz de dk ee es eu fi fr gr hr hu ie il jp kr lt lu lv "
+    "mx nl nz pl pt ro rs ru se si sk tr tw ua uk za".split())
 
 
 def luhn(digits: str) -> bool:
@@ -104,6 +109,29 @@ def _plain(character: str) -> str:
     return plain if len(plain) == 1 and plain.isascii() else character
 
 
+def _hidden_addresses(text: str) -> list[tuple[int, int, str]]:
+    """The disguised marks of e-mail addresses, with the plain ones that they stand for."""
+    edits, done = [], 0
+    for at in _AT.finditer(text):
+        if at.start() < done:
+            continue
+        domain = _DOMAIN_HIDDEN.match(text, at.end())
+        if not domain or domain["last"].isdigit():  # a time, a price or an IP address, not a domain
+            continue
+        if at[0].lower() == "at" and not (domain["last"].lower() in _TOP_LEVEL and re.search(r"\bdot\b", domain["all"], re.I)):
+            continue
+        name = _NAME_REVERSED.match(text[max(done, at.start() - _NAME_REACH):at.start()][::-1])
+        if not name:
+            continue
+        first, end = at.start() - name.end("all"), at.start() - name.start("all")
+        edits += [(first + m.start(), first + m.end(), ".") for m in _DOT.finditer(text[first:end])]
+        edits.append((end, domain.start("all"), "@"))
+        begin = domain.start("all")
+        edits += [(begin + m.start(), begin + m.end(), ".") for m in _DOT.finditer(domain["all"])]
+        done = domain.end()
+    return [(a, b, plain) for a, b, plain in edits if text[a:b] != plain]
+
+
 def normalise(text: str) -> tuple[str, list[int]] | None:
     """The text without disguises and the source place of each character; None if it has none."""
     places = None
@@ -122,14 +150,7 @@ def normalise(text: str) -> tuple[str, list[int]] | None:
     edits = [(m.start(), m.end(), ".") for m in _DIGIT_DOT.finditer(text)]
     if edits:
         text, places = _rewrite(text, places or list(range(len(text) + 1)), edits)
-    edits = []
-    if _HINT.search(text):
-        for m in _DISGUISED.finditer(text):
-            if m["at"].strip().lower() == "at" and not re.search(r"\bdot\b", text[m.end("at"):m.end()], re.I):
-                continue
-            if m["last"].isdigit():  # a time, a price or an IP address, not a domain
-                continue
-            edits += [(m.start() + x.start(), m.start() + x.end(), "@" if x["at"] else ".") for x in _MARK.finditer(m[0])]
+    edits = _hidden_addresses(text)
     if edits:
         text, places = _rewrite(text, places or list(range(len(text) + 1)), edits)
     return (text, places) if places else None
