@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     WriterCommitMessage)
 
+from cartflow import config
+
 SCHEMA = ("record_id string, record_type string, url string, refers_to string, payload_digest string, "
           "payload_length bigint, payload binary")
 _FIELDS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "url": "WARC-Target-URI",
@@ -52,9 +54,11 @@ def record(row: dict) -> bytes:
     digest = row["payload_digest"] or hashlib.sha256(payload).hexdigest()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http + (b"" if row["record_type"] == "revisit" else payload)
-    named = {"WARC-Type": row["record_type"] or "response", "WARC-Record-ID": f"<urn:record:{row['record_id']}>",
+    named = {"WARC-Type": row["record_type"] or "response",
              "WARC-Date": f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", "WARC-Payload-Digest": f"sha256:{digest}",
              "Content-Type": "application/http; msgtype=response"}
+    if row["record_id"] is not None:
+        named["WARC-Record-ID"] = f"<urn:record:{row['record_id']}>"
     if row["url"] is not None:
         named["WARC-Target-URI"] = " ".join(row["url"].split())
     if row["refers_to"] is not None:
@@ -233,15 +237,23 @@ def page_records(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     """Pages as records: of equal payloads of ``least_bytes`` or more, all but the least key revisit that one.
 
     Null html is an empty payload.  Rows that repeat a key are responses each
-    or revisits each; rows with a null key are written without an id.
+    or revisits each; rows with a null key are responses without an id.  The
+    first page of each payload is found from digests alone and then joined by
+    page, so a payload that many pages share never gathers in one task.
     """
+    spark = pages.sparkSession
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
+    digests = pages.where((F.length(payload) >= least_bytes) & F.col(key).isNotNull()).select(
+        F.col(key).alias("page"), F.sha2(payload, 256).alias("digest"))
+    folder = config.run_folder(spark, "payload-digests")
+    digests.write.parquet(f"{folder}/all")
+    digests = spark.read.parquet(f"{folder}/all")
+    shared = digests.groupBy("digest").agg(F.min("page").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    digests.join(shared, "digest").where("page <> first").distinct().write.parquet(f"{folder}/revisits")
+    revisits = spark.read.parquet(f"{folder}/revisits")
     made = pages.select(key, F.col(url).alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"))
-    shared = (made.where(F.length("payload") >= least_bytes).groupBy("payload_digest")
-              .agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1")
-              .select(F.col("payload_digest").alias("digest"), "first"))
-    again = F.col("first").isNotNull() & (F.col(key) != F.col("first"))
-    return made.join(shared, F.col("payload_digest") == F.col("digest"), "left").select(
+    again = F.col("first").isNotNull()
+    return made.join(revisits, (F.col(key) == F.col("page")) & (F.col("payload_digest") == F.col("digest")), "left").select(
         F.col(key).cast("string").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
-        "url", F.when(again, F.col("first").cast("string")).alias("refers_to"), "payload_digest",
-        F.length("payload").cast("bigint").alias("payload_length"), F.when(~again | again.isNull(), F.col("payload")).alias("payload"))
+        "url", F.col("first").cast("string").alias("refers_to"), "payload_digest",
+        F.length("payload").cast("bigint").alias("payload_length"), F.when(~again, F.col("payload")).alias("payload"))
