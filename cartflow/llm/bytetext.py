@@ -7,6 +7,8 @@ into words and hashed without a Python object per word.
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +44,14 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _powers[base]
 
 
+def give_back() -> None:
+    """Return freed memory to the system; worker processes live on between tasks."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and one offset per row plus the end; null is empty text."""
     if column.null_count:
@@ -116,5 +126,6 @@ def map_text(docs: DataFrame, added: str, run) -> DataFrame:
     def each(batches):
         for batch in batches:
             yield append(batch, run(batch))
+        give_back()
 
     return bounded_batches(docs).mapInArrow(each, with_columns(docs.schema, fields))

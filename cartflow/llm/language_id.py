@@ -142,11 +142,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         known = np.array(batch.column("__has_letter").to_pylist(), bool)
         best, score, close = np.zeros(len(known), np.int64), np.zeros(len(known)), np.zeros(len(known))
         column = batch.column(text)
-        for a in range(0, len(known) if m.languages else 0, 1024):
-            terms = term_vectors(column.slice(a, 1024))
+        for a in range(0, len(known) if m.languages else 0, _ROWS):
+            terms = term_vectors(column.slice(a, _ROWS))
             cosines = _unit(terms * m.idf) @ m.centroids.T
-            best[a:a + 1024], score[a:a + 1024] = cosines.argmax(axis=1), cosines.max(axis=1)
-            close[a:a + 1024] = _closeness(score[a:a + 1024], terms)
+            best[a:a + _ROWS], score[a:a + _ROWS] = cosines.argmax(axis=1), cosines.max(axis=1)
+            close[a:a + _ROWS] = _closeness(score[a:a + _ROWS], terms)
         known &= bool(m.languages)
         score = np.where(known, np.clip(score, 0, 1), 0.0)
         far = ~known | (close < m.accepts[best]) if m.languages else ~known

@@ -19,7 +19,7 @@ from cartflow.llm import bytetext
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _NEW = range(5)
 _WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_CACHE_WORDS = 2_000_000
+_CACHE_WORDS = 500_000
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -160,6 +160,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, end - first).take(pa.array(row)), pa.array(piece.astype(np.int32)),
                      pa.array(start), pa.array(size), column], names=[key, "piece", "start", "length", "ids"])
+        del encoder
+        _encoders.clear()
+        bytetext.give_back()
 
     kind = docs.schema[key].dataType.simpleString()
     return bytetext.bounded_batches(docs).select(key, text).mapInArrow(
