@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cartflow import config
 from cartflow.llm import bytetext
-from cartflow.llm.components import components
+from cartflow.operators.components import components
 
 SEED = 42
 VANTAGE_POINTS = [int(v) for v in np.random.default_rng(11).integers(-2**63, 2**63, 12, dtype=np.int64)]

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 import reference
 
-from cartflow.llm import (bytetext, components, decontaminate, language_id, line_dedup, packing, simhash_dedup,
+from cartflow.llm import (bytetext, decontaminate, language_id, line_dedup, packing, simhash_dedup,
                           tokens)
+from cartflow.operators import components
 
 ODD = [None, "", " \n\t", "a", "A a A a", "1234 !!", "été Été", "x" * 50_000, "word " * 20_000]
 
@@ -55,6 +56,7 @@ def test_lines_on_many_pages_of_a_site_go(documents):
     got = {r.doc_id: r for r in line_dedup.drop_boilerplate(documents(rows), max_ratio=0.3, min_pages=5).collect()}
     assert len(got) == len(rows)
     assert got[3].text == "\nstory 3 here" and got[3].removed_lines == 2
+    assert got[0].text == rows[0][1]  # the first page keeps its lines
     assert got[20].text == "Menu | Home\nother 0"  # three pages are too few to tell
     assert got[30].text is None and got[31].text == "Menu | Home" and got[32].text == "" and got[33].text == ""
 
@@ -65,19 +67,30 @@ def test_copies_of_one_page_do_not_make_its_lines_boilerplate(documents):
     assert line_dedup.drop_boilerplate(documents(rows)).where("removed_lines > 0").count() == 0
 
 
-def test_near_copies_keep_their_lines_and_lose_the_menu(documents):
+def test_lines_above_the_ratio_stay_once(documents):
+    """Random pages of three sites, of which one is mostly menu, against plain Python."""
     rng = random.Random(6)
-    words = [f"w{i}" for i in range(500)]
-    menu = "Home | News | About\nContact us\nImprint"
-    story = [_sentence(rng, words, 12) for _ in range(10)]
+    lines = {site: [f"{site} line {i}" for i in range(60)] for site in "abc"}
     rows = []
-    for i in range(60):  # near copies, each with one word changed
-        copy = [line.split() for line in story]
-        copy[rng.randrange(10)][rng.randrange(12)] = f"changed{i}"
-        rows.append((i, "\n".join([menu, *map(" ".join, copy)]), "en", "a"))
-    rows += [(100 + i, "\n".join([menu, *[_sentence(rng, words, 12) for _ in range(4)]]), "en", "a") for i in range(120)]
-    for r in line_dedup.drop_boilerplate(documents(rows)).collect():
-        assert r.removed_lines == 3 and r.text == dict((x[0], x[1]) for x in rows)[r.doc_id][len(menu) + 1:]
+    for i in range(400):
+        site = rng.choice("aaabbc")
+        text = [rng.choice(lines[site]) for _ in range(3)] + [f"own {rng.randrange(300)}", " "]
+        rows.append((i, "\n".join([f"menu {k}" for k in range(30 if site == "b" else 2)] + text), "en", site))
+    rows += [(400 + i, *rows[7][1:]) for i in range(50)]
+    pages = {}
+    for key, text, _, site in rows:
+        pages.setdefault(site, {}).setdefault(text, key)
+    want = {}
+    for key, text, _, site in rows:
+        kept = []
+        for line in text.split("\n"):
+            having = [k for t, k in pages[site].items() if line in t.split("\n")]
+            common = len(having) >= 5 and len(having) > 0.06 * len(pages[site])
+            if not line.strip() or not common or key == min(having):
+                kept.append(line)
+        want[key] = "\n".join(kept)
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(documents(rows), max_ratio=0.06).collect()}
+    assert got == want
 
 
 def test_near_duplicate_groups_match_comparing_every_pair(documents):
@@ -194,3 +207,36 @@ def test_exchanges_improve_on_the_best_fit_start():
         bins = packing.pack_group(sizes, 64)
         assert np.bincount(bins, weights=sizes).max() <= 64
         assert len(set(bins.tolist())) <= len(set(packing.best_fit(sizes, 64).tolist()))
+
+
+def test_packing_ends_when_no_exchange_is_left():
+    """Groups small enough to find the least possible number of sequences by trying all."""
+    def least(sizes, capacity):
+        best = len(sizes)
+
+        def place(i, rooms):
+            nonlocal best
+            if len(rooms) >= best:
+                return
+            if i == len(sizes):
+                best = len(rooms)
+                return
+            for k, room in enumerate(rooms):
+                if room >= sizes[i] and room not in rooms[:k]:
+                    place(i + 1, [*rooms[:k], room - sizes[i], *rooms[k + 1:]])
+            place(i + 1, [*rooms, capacity - sizes[i]])
+
+        place(0, [])
+        return best
+
+    rng = random.Random(2)
+    more = 0
+    for _ in range(150):
+        sizes = sorted((rng.randrange(5, 60) for _ in range(rng.randrange(1, 12))), reverse=True)
+        bins = packing.pack_group(np.array(sizes), 100)
+        assert np.bincount(bins, weights=sizes).max() <= 100
+        more += len(set(bins.tolist())) - least(sizes, 100)
+    assert more <= 2
+    mid = np.random.default_rng(1).integers(250, 421, 1000)
+    assert len(set(packing.pack_group(mid, 1024).tolist())) <= 330
+    assert len(packing.pack_group(np.zeros(0, np.int64), 1024)) == 0

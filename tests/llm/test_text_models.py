@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -140,6 +141,25 @@ def test_sketches_estimate_containment_of_unequal_texts(documents):
     assert got[0] > 0.97 and tuple(got[1:]) == (0, 1, 0)
 
 
+def test_short_texts_are_found_in_long_ones(documents):
+    rng = random.Random(7)
+    words = [f"w{rng.randrange(5000)}" for _ in range(3000)]
+    parts = [words[i:i + n] for n in (10, 12, 40, 400) for i in rng.sample(range(2500), 25)]
+    mixed = [words[i:i + 300] + [f"v{i}-{k}" for k in range(300)] for i in range(0, 2500, 100)]
+
+    def shingles(text):
+        return {tuple(text[i:i + 5]) for i in range(len(text) - 4)}
+
+    texts = documents([(i, " ".join(t), None, None) for i, t in enumerate([*parts, *mixed])])
+    long = fingerprints.add_sketch(documents([(0, " ".join(words), None, None)]), "text", "b").select("b")
+    found = fingerprints.add_sketch(texts, "text", "a").crossJoin(long).select(
+        "doc_id", fingerprints.containment(F.col("a"), F.col("b")).alias("c")).collect()
+    for r in found:
+        own = shingles([*parts, *mixed][r.doc_id])
+        exact = len(own & shingles(words)) / len(own)
+        assert r.c == exact == 1 if r.doc_id < len(parts) else abs(r.c - exact) < 0.25
+
+
 def _plain_identifiers(text: str) -> list:
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -173,7 +193,7 @@ def test_disguised_identifiers_map_back_to_the_source(documents):
              "call +1 (five five five) one two three 4567": "+1 (five five five) one two three 4567",
              "john@example[.]com": "john@example[.]com"}
     clean = ["look at example.com", "meet at noon. dot", "one two three", "Привет мир", "meet @ 5.30", "1. one 2. two 3. three 4. four",
-             "server two has 3 dots", *ODD]
+             "server two has 3 dots", "look at that dot on paper", "stayed at home dot dot", "arrive at noon dot Bring", *ODD]
     texts = [*cases, *clean, "jo@example.com and jo at example dot com"]
     got = {r.doc_id: r.pii for r in pii.find(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect()}
     for i, (text, hidden) in enumerate(cases.items()):
@@ -207,6 +227,24 @@ def test_archives_return_every_page(spark, tmp_path):
     assert heads.where("payload is not null").count() == 0 and heads.count() == 7
 
 
+def test_pages_without_a_key_have_no_record_id(spark, tmp_path):
+    same = "the same text " * 20
+    pages = spark.createDataFrame([(None, "u", same), (3, "u", same), (2, "u", same), (3, "u", "x" * 200), (None, None, None)],
+                                  "page_id bigint, url string, html string")
+    warc.register(spark)
+    warc.page_records(pages).write.format("warc").mode("append").save(str(tmp_path / "a"))
+    got = spark.read.format("warc").load(str(tmp_path / "a")).collect()
+    assert sorted((r.record_id or "", r.record_type, r.refers_to or "") for r in got) == [
+        ("", "response", ""), ("", "response", ""), ("2", "response", ""), ("3", "response", ""), ("3", "revisit", "2")]
+
+
+def test_long_texts_take_linear_time():
+    start = time.process_time()
+    for part in ("a-", "a ", "@ ", " at ", "a@b ", " ", "a at b dot ", "(at)", "dot ", "one ", "1 dot "):
+        pii.spans(part * (300_000 // len(part)) + " @")
+    assert time.process_time() - start < 30
+
+
 def test_archives_of_other_tools_are_read(spark, tmp_path):
     row = dict(record_type="response", url="u", refers_to=None, payload_digest=None, payload_length=None)
     records = [warc.record(row | {"record_id": str(i), "payload": b"x" * i * 1000}) for i in range(60)]
