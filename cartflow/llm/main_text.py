@@ -253,7 +253,9 @@ def template_positions(pages: DataFrame, url: str = "url", page: str = "html") -
                 pa.schema([("same", pa.int64()), ("__template", pa.list_(pa.int32()))]))
 
     found = pairs.mapInArrow(compare, "same bigint, __template array<int>").where(F.size("__template") > 0)
-    return every.select("row_key", "same").distinct().join(found, "same").select("row_key", "__template")
+    # Stored, so that Spark knows its size and moves the pages only if it is large.
+    every.select("row_key", "same").distinct().join(found, "same").select("row_key", "__template").write.parquet(f"{folder}/templates")
+    return spark.read.parquet(f"{folder}/templates")
 
 
 SIGNATURE = pa.schema([("row_key", pa.int64()), ("host", pa.string()), ("path", pa.string()),
