@@ -144,10 +144,8 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
     """Fact rows per number of item lines, with their share of all rows."""
     per = (fact.groupBy(F.coalesce("total_items", F.lit(0)).alias("basket_lines"))
            .agg(F.count(F.lit(1)).alias("orders")))
-    total = fact.agg(F.count(F.lit(1)).alias("_rows"))
-    return (per.crossJoin(F.broadcast(total))
-            .select("basket_lines", "orders",
-                    (F.col("orders") / F.col("_rows")).alias("share")))
+    # One row per basket size, so the window over all of them is small.
+    return per.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
 
 
 def city_category_share(items_with_city: DataFrame) -> DataFrame:

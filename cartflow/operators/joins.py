@@ -1,9 +1,9 @@
 """Joins on keys that may be null or hot, without one task holding them all.
 
 A null key never matches, yet a shuffle join still sends every null-key row
-to the one task that owns the null hash.  ``left_join`` and ``left_anti`` join
-only the rows that have a key and add the others unchanged.  ``lookup_join``
-also spreads a key that stands on a large share of the rows.
+to the one task that owns the null hash.  ``left_join`` and ``left_anti``
+spread such rows over many tasks.  ``lookup_join`` also spreads a key that
+stands on a large share of the rows.
 """
 
 from __future__ import annotations
@@ -20,23 +20,21 @@ def _spread_key(df: DataFrame, key: str, row_hash, spread: int):
     return F.coalesce(F.col(key), F.pmod(row_hash, F.lit(spread)).cast(key_type))
 
 
-def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")`` where rows with a null key skip the shuffle.
+def _joined(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """An equi-join that reads each side once; a second key tells null keys apart, so that they are spread."""
+    row = F.when(F.col(key).isNull(), F.monotonically_increasing_id()).otherwise(0)
+    found = left.withColumn("_row", row).join(right.withColumn("_row", F.lit(0).cast("bigint")), [key, "_row"], how)
+    return found.select(*left.columns, *[c for c in right.columns if c != key and how == "left"])
 
-    Only the columns used later are read on either side, because nothing is
-    derived from the whole row.
-    """
-    added = [f for f in right.schema if f.name != key]
-    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in added])
-    return matched.select(*unmatched.columns).union(unmatched)
+
+def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` that doesn't gather rows with a null key in one task."""
+    return _joined(left, right, key, "left")
 
 
 def left_anti(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left_anti")`` where rows with a null key skip the shuffle."""
-    matched = left.where(F.col(key).isNotNull()).join(right.where(F.col(key).isNotNull()), key, "left_anti")
-    return matched.select(*left.columns).union(left.where(F.col(key).isNull()))
+    """``left.join(right, key, "left_anti")`` that doesn't gather rows with a null key in one task."""
+    return _joined(left, right.select(key), key, "left_anti")
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, key: str, salt: int = 16) -> DataFrame:

@@ -5,9 +5,7 @@ the exchange-rate endpoint one JSON object.  Landed as files, they are read
 here into the same shapes as the store's tables, so every job runs on
 either.  Array order matters (a lookup takes an id's first listing), so
 positions come from ``posexplode`` over the parsed array; a file holding
-one array is one task, which suits fetched payloads.  Very large
-catalogues should be landed as JSON Lines carrying their own ``pos`` field
-and read with ``read_json_lines``, which splits across tasks.
+one array is one task, which suits fetched payloads.
 """
 
 from __future__ import annotations
@@ -51,12 +49,12 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
 def read_carts(spark: SparkSession, path: str) -> DataFrame:
     """Fetched cart arrays, one file per poll -> the cart_polls shape.
 
-    The poll time is the file's modification time, which is when the poll
-    was landed.
+    Each cart's own ``polled_at`` counts, so a copied file keeps its poll
+    time; only a cart without one takes the time at which its file was landed.
     """
-    rows = _read_array(spark, path, _element(CART_POLLS, ("polled_at",)))
+    rows = _read_array(spark, path, CART_POLLS)
     return rows.select(*[f.name for f in CART_POLLS.fields if f.name != "polled_at"],
-                       F.col("_modified").alias("polled_at"))
+                       F.coalesce("polled_at", "_modified").alias("polled_at"))
 
 
 def stream_carts(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -85,8 +83,3 @@ def read_fx_quotes(spark: SparkSession, path: str) -> DataFrame:
     quotes = files.select("fetched_at", F.from_json("value", payload, {"mode": "FAILFAST"})
                           .alias("q"))
     return quotes.select("fetched_at", "q.base_code", "q.time_last_update_unix", "q.rates")
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON Lines with an explicit schema (the splittable form for large payloads)."""
-    return spark.read.schema(schema).json(path)

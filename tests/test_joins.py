@@ -32,11 +32,13 @@ def test_left_anti_matches_plain_join(spark):
 def test_null_keys_are_spread(spark):
     left, right = _data(spark)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would be merged again
     try:
         nulls = joins.left_join(left, right, "order_id").where(F.col("order_id").isNull())
         sizes = [r["count"] for r in nulls.groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 1 and sum(sizes) == 20000 and max(sizes) < 1.5 * 20000 / len(sizes)
 
 

@@ -41,3 +41,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_fact_join_removed_when_no_rollup_column_is_read(spark, sf0001):
     plan = _plan(jobs.dashboard_scorecards(spark, sf0001))
     assert "raw_order_items" not in plan
+
+
+@pytest.mark.parametrize("name, scans", [("basket_size_distribution", {"raw_orders": 1, "raw_order_items": 1}),
+                                         ("refund_adjusted_revenue", {"raw_orders": 2})])
+def test_tables_are_read_once(spark, sf0001, name, scans):
+    """The second scan of the orders is for those without an id, which no version replaces."""
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    for table, n in scans.items():
+        assert sum("FileScan" in line and f"{table}.parquet" in line for line in plan.split("\n")) == n

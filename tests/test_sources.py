@@ -1,5 +1,6 @@
 """Reading landed API payloads and message files."""
 
+import datetime as dt
 import json
 
 from cartflow.operators import enrich, lookups
@@ -71,3 +72,10 @@ def test_text_message_stream_lands_once(spark, tmp_path):
                                  str(tmp_path / "ckpt"))
     assert [r.order_id for r in streams.landed_orders(wh).collect()] == ["ORD-1-1"]
     assert [r.reason for r in wh.table("quarantine").collect()] == ["malformed"]
+
+
+def test_copied_cart_files_keep_their_poll_time(spark, tmp_path):
+    carts = [{"id": 1, "userId": 1, "products": [], "polled_at": "2024-03-05T10:00:00Z"}, {"id": 2, "userId": 1, "products": []}]
+    _write(tmp_path / "carts" / "poll-1.json", carts)
+    found = {r.id: r.polled_at for r in store_api.read_carts(spark, str(tmp_path / "carts")).collect()}
+    assert found[1] == dt.datetime(2024, 3, 5, 10) and found[2] > dt.datetime(2025, 1, 1)
