@@ -11,6 +11,7 @@ everything:
   distances to fixed vantage points, measured on those blocks alone.  By the
   triangle inequality those distances differ by at most the distance on the
   blocks, which is zero for the set on which the pair agrees: both are in one shard.
+  In effect this looks up equal blocks.
 * Within a shard, a vantage-point tree halves the fingerprints by distance
   and looks across a boundary only as far as the allowed bits reach.
 """
