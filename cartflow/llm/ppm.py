@@ -142,11 +142,11 @@ def corpus_counts(docs: DataFrame, train: Column, text: str = "text") -> DataFra
 class Table:
     """A read-only hash table from 64-bit keys to float columns, looked up by whole arrays."""
 
-    def __init__(self, keys: np.ndarray, *columns: np.ndarray):
+    def __init__(self, keys: np.ndarray, *columns: np.ndarray, dtype=np.float32):
         bits = max(4, int(len(keys) * 2).bit_length())
         self.shift, self.mask = np.uint64(64 - bits), (1 << bits) - 1
         self.row = np.full(1 << bits, -1, np.int32)
-        self.keys, self.columns = keys, [np.append(c, 0).astype(np.float32) for c in columns]
+        self.keys, self.columns = keys, [np.append(c, 0).astype(dtype) for c in columns]
         slot, left = self._slot(keys), np.arange(len(keys), dtype=np.int32)
         while len(left):
             free = self.row[slot] < 0
@@ -235,12 +235,36 @@ def _shorter(keys: np.ndarray, counts: np.ndarray, orders: range) -> list[tuple[
     return nodes
 
 
+def _nearest(keys):
+    """The nearest bytes of context of n-grams, by which the trie is divided."""
+    return (keys >> np.uint64(8)) & _node(_SHARED)
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch], least: int = _FLUSH) -> Iterator[pa.Table]:
+    """Sorted (kind, key, n) batches, joined into tables that never cut n-grams of the same nearest context."""
+    held, size, last = [], 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        near = _nearest(batch.column(1).to_numpy().view(np.uint64))
+        if size >= least and near[-1] != last:
+            cut = int(np.argmax(near != last))
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            batch, held, size = batch.slice(cut), [], 0
+        held.append(batch)
+        size, last = size + batch.num_rows, near[-1]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _gram_scores(counts: DataFrame) -> DataFrame:
     """(key, n, score) of every distinct n-gram, with its occurrences in all texts.
 
     N-grams with the same three nearest bytes of context go to one task.  It
     then has all longer contexts that they need; the nodes with up to two bytes
-    of context are few at any size of the corpus and go to every task.
+    of context are few at any size of the corpus and go to every task.  A task
+    reads its n-grams in order of these three bytes and holds a few million at
+    a time, however many there are.
     """
     grams = counts.where(F.col("kind") != _WORD)
     low = grams.where(F.col("kind") == _LEARNT).groupBy(F.col("key").bitwiseAND(int(_node(_SHARED))).alias("key")).agg(
@@ -248,19 +272,16 @@ def _gram_scores(counts: DataFrame) -> DataFrame:
     shared = counts.sparkSession.sparkContext.broadcast(_shorter(*_collect(low), range(_SHARED + 1)))
 
     def each(batches):
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        kind, keys, n = (table.column(c).to_numpy() for c in ("kind", "key", "n"))
-        keys, learnt = keys.view(np.uint64), kind == _LEARNT
-        trie = Trie(shared.value + _shorter(keys[learnt], n[learnt], range(_SHARED + 1, ORDER + 1)))
-        keys, n = _counted(keys, n)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(trie.score(keys))],
-                                         ["key", "n", "score"])
+        for table in _whole_parts(batches):
+            kind, keys, n = (table.column(c).to_numpy() for c in ("kind", "key", "n"))
+            keys, learnt = keys.view(np.uint64), kind == _LEARNT
+            trie = Trie(shared.value + _shorter(keys[learnt], n[learnt], range(_SHARED + 1, ORDER + 1)))
+            keys, n = _counted(keys, n)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(trie.score(keys))],
+                                             ["key", "n", "score"])
 
     nearest = F.shiftright("key", 8).bitwiseAND(int(_node(_SHARED)))
-    return grams.repartition(nearest).mapInArrow(each, "key bigint, n bigint, score double")
+    return grams.repartition(nearest).sortWithinPartitions(nearest).select("kind", "key", "n").mapInArrow(each, "key bigint, n bigint, score double")
 
 
 def _collect(counts: DataFrame, value: str = "n") -> tuple[np.ndarray, np.ndarray]:
@@ -306,7 +327,7 @@ def score(docs: DataFrame, train: Column, text: str = "text", max_nodes: int = M
     word_least = -(-total // max_words)
     frequent, frequent_counts = _collect(words.where(F.col("n") >= word_least))
     shared = spark.sparkContext.broadcast((Table(*_collect(grams.where(F.col("n") >= gram_least), "score")),
-                                           Table(frequent, np.log10(frequent_counts + 1.0))))
+                                           Table(frequent, np.log10(frequent_counts + 1.0), dtype=np.float64)))
 
     def run(batch):
         known_grams, known_words = shared.value

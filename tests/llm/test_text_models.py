@@ -79,13 +79,25 @@ def test_language_model_equals_plain_statements(documents, nodes):
         base = sum(math.log10((counts[w] + 1) / (size + distinct + 1)) for w in tokens)
         r = got[i]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[w] > 0 for w in tokens), size)
-        assert abs(r.base_score - base) < 1e-4
+        assert abs(r.base_score - base) < 1e-9
         assert abs(r.score - _plain_ppm(learnt, t, ppm.ORDER)) < 1e-3
     assert ppm.score(docs.limit(0), F.lit(True)).count() == 0
     untrained = ppm.score(docs.where("doc_id = 3"), F.lit(False)).first()
     assert untrained.train_tokens == 0 and abs(untrained.score + 2 * math.log10(256)) < 1e-5
 
 
+def test_parts_of_the_trie_never_cut_a_context():
+    rng = random.Random(4)
+    keys = sorted((rng.randrange(6) << 8 for _ in range(200)))
+    batches = [pa.record_batch([pa.array([0] * len(k)), pa.array(k, pa.int64()), pa.array([1] * len(k))], ["kind", "key", "n"])
+               for k in (keys[i:i + 7] for i in range(0, 200, 7))]
+    for least in (1, 50, 1000):
+        parts = [t.column("key").to_pylist() for t in ppm._whole_parts(iter([batches[0].slice(0, 0), *batches]), least)]
+        assert sum(parts, []) == keys
+        assert all(a[-1] != b[0] for a, b in zip(parts, parts[1:]))
+        assert (len(parts) > 1) == (least < 1000)
+
+
 def test_counts_are_whole_whichever_counter_was_just_given_out():
     texts = ["a b c d e f g h", "aa", "a a a a", "b c", "x y z", "a"]
     batches = [pa.record_batch([pa.array([t]), pa.array([True])], ["text", "learn"]) for t in texts]
