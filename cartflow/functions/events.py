@@ -54,7 +54,7 @@ def _fields(base: str, strings: list[str], integers: list[str], numbers: list[st
     return [(kind, key, f"try_variant_get({base}, '$.{key}', 'variant')") for kind, key in typed]
 
 
-def _computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns through a one-element ``inline`` so each is evaluated once.
 
     A filter on a column added by a plain projection is pushed below it with
@@ -70,26 +70,29 @@ def with_parsed(messages: DataFrame, data: str = "data") -> DataFrame:
     """Add ``_text`` (the body if it is valid UTF-8) and ``v`` (its parsed variant)."""
     text = F.col(data).cast("string")
     utf8 = F.when(F.is_valid_utf8(text), text)
-    return _computed_once(messages, _text=utf8, v=F.try_parse_json(utf8))
+    return computed_once(messages, _text=utf8, v=F.try_parse_json(utf8))
 
 
 def with_reason(messages: DataFrame, data: str = "data") -> DataFrame:
     """Parse message bodies and add ``reason`` (null when the message can land)."""
-    return _computed_once(with_parsed(messages, data), reason=reason())
+    return computed_once(with_parsed(messages, data), reason=reason())
 
 
-def one_object() -> Column:
-    """Whether a message is exactly one JSON object; needs ``with_parsed`` columns."""
+def one_object(brackets: str = "{}") -> Column:
+    """Whether a message is exactly one JSON object (or array, by its brackets); needs ``with_parsed`` columns."""
     text = F.col("_text")
     core = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return (F.col("v").isNotNull() & core.startswith("{") & core.endswith("}")
+    return (F.col("v").isNotNull() & core.startswith(brackets[0]) & core.endswith(brackets[1])
             & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
             # Text that closes the array early has one element here as well.
             & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
 
 
-def reason() -> Column:
-    """Why a parsed message cannot land, or null; needs ``with_parsed`` columns."""
+def reason(whole: Column | None = None) -> Column:
+    """Why a parsed message cannot land, or null; needs ``with_parsed`` columns.
+
+    ``whole`` says whether ``v`` is one object; by default the text decides.
+    """
     text = F.col("_text")
     header = _fields("v", HEADER_STRINGS, HEADER_INTEGERS, HEADER_NUMBERS)
     item = _fields("e", ITEM_STRINGS, ITEM_INTEGERS, ITEM_NUMBERS)
@@ -109,7 +112,7 @@ def reason() -> Column:
     complete = F.expr(f"{header_present} AND NOT {items_is_null} AND {items_present}")
 
     return (F.when(text.isNull(), F.lit("bad_encoding"))
-            .when(~F.coalesce(one_object(), F.lit(False)), F.lit("malformed"))
+            .when(~F.coalesce(one_object() if whole is None else whole, F.lit(False)), F.lit("malformed"))
             .when(~types_ok, F.lit("malformed"))
             .when(~complete, F.lit("missing_field")))
 

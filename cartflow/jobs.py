@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cartflow import config
 from cartflow.functions.times import parse_time
 from cartflow.operators import (activity, adjusted_revenue, analyses, audits, baskets, customers, enrich,
-                                forecast, history, ingest, ledger, lookups, models, network, reconcile, sequences, sketches)
-from cartflow.plans import model_tests
+                                forecast, history, ingest, ledger, lifetime, lookups, message_fields, models, network,
+                                reconcile, sequences, sketches)
+from cartflow.plans import model_tests, repairs
 from cartflow.plans import warehouse_jobs as wj
 from cartflow.sources import messages as msg_io
 from cartflow.sources.tables import read_table, stream_table
@@ -154,6 +155,17 @@ def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.landed_order_items(wh)
 
 
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the order stream, then repair and land what the quarantine allows; returns the outcome per rejected message."""
+    wh = _warehouse(spark, "repairs")
+    wj.land_messages(ingest.parse_order_messages(_t(spark, data_dir, "order_messages")), wh)
+    return repairs.repair_quarantine(wh)
+
+
+def message_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return message_fields.message_schema_report(_t(spark, data_dir, "order_messages"))
+
+
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming ingest over the order messages; returns the orders table."""
     wh = _warehouse(spark, "ingest-stream")
@@ -567,6 +579,10 @@ def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.time_to_next_order(_t(spark, data_dir, "raw_orders"))
 
 
+def customer_lifetime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifetime.customer_lifetime_forecast(_t(spark, data_dir, "raw_orders"), config.run_folder(spark, "lifetime"))
+
+
 def category_buying_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = sequences.category_days(_t(spark, data_dir, "raw_orders"), _t(spark, data_dir, "raw_order_items"))
     return sequences.category_buying_sequences(purchases, config.run_folder(spark, "sequences"))
