@@ -23,7 +23,7 @@ from cartflow.sources import messages as msg_io
 from cartflow.sources.tables import read_table, stream_table
 from cartflow.sources.warehouse import Warehouse
 from cartflow.streaming import jobs as streams
-from cartflow.streaming import matching
+from cartflow.streaming import marts, matching
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -544,6 +544,13 @@ def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.trending_products(wh)
 
 
+def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the order messages into the warehouse with its marts; returns the stored fact."""
+    wh = _warehouse(spark, "marts-stream")
+    marts.stream_refresh_marts(stream_table(spark, data_dir, "order_messages"), wh, wh.path("_checkpoint"))
+    return marts.live_fact_orders(wh)
+
+
 def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match returns to their orders, both read as streams."""
     wh = _warehouse(spark, "refund-stream")

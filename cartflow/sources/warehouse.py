@@ -68,7 +68,7 @@ class Warehouse:
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self.path(self.current(name)))
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Overwrite only the partitions present in ``df`` (dynamic overwrite)."""
