@@ -35,9 +35,9 @@ def add_sketch(docs: DataFrame, text: str, name: str, shingle: int = SHINGLE_WOR
     grams = words.withColumn("__grams", F.when(F.size(w) > 0, grams).otherwise(F.array().cast("array<bigint>")))
     g = F.col("__grams")
     runs = F.transform(F.slice(g, 1, F.greatest(F.size(g) - RUN + 1, F.lit(1))),
-                       lambda h, i: F.least(h, *[F.coalesce(F.get(g, i + k), h) for k in range(1, RUN)]))
+                       lambda h, i: F.least(h, *[F.get(g, i + k) for k in range(1, RUN)]))  # nulls don't count
     kept = F.concat(F.filter(g, lambda h: h < _limit(fraction)), runs)
-    return grams.withColumn(name, F.array_sort(F.array_distinct(kept))).drop("__words", "__grams")
+    return grams.withColumn(name, F.sort_array(F.array_distinct(kept))).drop("__words", "__grams")
 
 
 def _limit(fraction: float) -> int:
@@ -46,7 +46,7 @@ def _limit(fraction: float) -> int:
 
 def as_text(sketch: Column) -> Column:
     """The sketch as 16 hexadecimal digits per hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
+    return F.lower(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
 def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:
