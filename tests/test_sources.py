@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from cartflow.operators import enrich, lookups
 from cartflow.sources import messages, store_api
@@ -79,3 +82,37 @@ def test_copied_cart_files_keep_their_poll_time(spark, tmp_path):
     _write(tmp_path / "carts" / "poll-1.json", carts)
     found = {r.id: r.polled_at for r in store_api.read_carts(spark, str(tmp_path / "carts")).collect()}
     assert found[1] == dt.datetime(2024, 3, 5, 10) and found[2] > dt.datetime(2025, 1, 1)
+
+
+def _planned_bytes(df):
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def test_arrays_with_one_element_a_line_are_split_and_keep_their_order(spark, tmp_path):
+    # Made-up catalogue; titles hold the characters that part array elements.
+    products = [{"id": 7 * i % 501, "title": f"[{i}], {{\n}}]", "category": "c", "price": 1.0} for i in range(2000)]
+    for n, listed in enumerate([[{"id": 1, "title": "old"}], products]):
+        path = tmp_path / "products" / f"fetch-{n}.json"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("[" + ",\n".join(json.dumps(p) for p in listed) + "]\n", encoding="utf-8")
+        os.utime(path, (1700000000 + n, 1700000000 + n))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, "9000")
+        found = store_api.read_products(spark, str(tmp_path / "products"), by_line=True)
+        assert found.rdd.getNumPartitions() > 4
+        assert [(r.pos, r.id, r.title) for r in found.orderBy("pos").collect()] == [
+            (i, p["id"], p["title"]) for i, p in enumerate(products)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("layout", [{}, {"by_line": True}])
+def test_a_large_snapshot_is_not_planned_as_a_small_one(spark, tmp_path, layout):
+    """Spark broadcasts through its driver what it takes to be small."""
+    path = tmp_path / "users" / "fetch-1.json"
+    _write(path, USERS * 5000)
+    users = lookups.load_user_lookup(store_api.read_users(spark, str(tmp_path / "users"), **layout))
+    assert _planned_bytes(users) > path.stat().st_size / 10
