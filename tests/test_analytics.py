@@ -271,3 +271,39 @@ def test_customers_of_unpaired_products_get_full_recommendations(spark):
         ranks[r.user_id].append(r.rank)
         assert r.already_bought == (r.product_id in baskets_of[r.user_id])
     assert {u: sorted(found) for u, found in ranks.items()} == {u: list(range(1, 11)) for u in baskets_of}
+
+
+def test_best_products_are_exact_and_score_few_of_the_catalogue(spark, monkeypatch):
+    import numpy as np
+
+    from cartflow.functions import nearest
+    from cartflow.operators import baskets
+    rng = np.random.default_rng(3)
+
+    def tastes(n):
+        return (rng.gamma(0.3, size=(n, 8)) * (rng.random((n, 8)) < 0.4)).astype("float32")
+
+    users, products = tastes(700), tastes(3000)
+    want = -np.sort(-(users @ products.T), axis=1)[:, :10]
+    monkeypatch.setattr(baskets, "SEARCHED_USERS", 300)
+    monkeypatch.setattr(baskets, "SEARCHED_PRODUCTS", 1100)
+    frames = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>")
+              for x in (users, products)]
+    rows = collections.defaultdict(dict)
+    for r in baskets.best_products(*frames, k=10).collect():
+        rows[r.u][r["rank"]] = (r.p, r.score)
+    assert len(rows) == 700
+    for u, ranked in rows.items():
+        assert sorted(ranked) == list(range(1, 11)) and len({p for p, _ in ranked.values()}) == 10
+        assert np.allclose([ranked[i][1] for i in range(1, 11)], want[u], rtol=1e-5, atol=1e-6)
+        assert all(abs(s - users[u] @ products[p]) < 1e-4 for p, s in ranked.values())
+
+    # Ten times the products must not mean ten times the scores to work out.
+    def scored(n):
+        sizes, real = [], np.argpartition
+        with monkeypatch.context() as m:
+            m.setattr(np, "argpartition", lambda a, *rest, **named: (sizes.append(a.size * (a.ndim == 2)), real(a, *rest, **named))[1])
+            nearest.highest(users, tastes(n), 10)
+        return sum(sizes)
+
+    assert 0 < scored(40000) < 4 * scored(4000)
