@@ -54,6 +54,29 @@ def test_returns_meet_orders_that_land_before_or_after_them(spark, tmp_path):
                      "m5": ("late", 5.0, days(8)), "m7": ("f", 5.0, None), "m8": ("b", 1.5, days(20))}
 
 
+def test_orders_wait_in_a_table_and_not_in_the_streams_state(spark, tmp_path):
+    """Returns may come before any order; null ids, repeated orders and odd times give no extra row."""
+    days = lambda n: T0 + dt.timedelta(days=n)
+    # Made-up return messages.
+    back = lambda i, day, order: (f"m{i}", days(day), json.dumps({"order_id": order, "amount_usd": 1}).encode())
+    wh, folder = Warehouse(spark, str(tmp_path / "wh")), str(tmp_path)
+
+    def run(orders, returns):
+        _land(spark, folder, "raw_orders", _orders(orders), 0)
+        _land(spark, folder, "cancellation_messages", returns, 0)
+        matching.stream_refund_matching(_stream(spark, folder, "raw_orders"), _stream(spark, folder, "cancellation_messages"),
+                                        wh, str(tmp_path / "checkpoint"))
+        return {r.message_id: r.ordered_at for r in matching.matched_refunds(wh).collect()}
+
+    assert run([], [back(1, 5, "a"), back(2, 400, "a"), (None, days(3), back(0, 3, "a")[2])]) == {"m1": None, "m2": None, None: None}
+    assert run([("a", days(2)), ("a", days(2)), (None, days(3)), ("a", days(6))], []) == {"m1": days(2), "m2": None, None: None}
+    assert run([("a", days(390)), ("a", days(386)), ("a", days(385))], [back(3, 16, "a"), back(4, 17, "A")]) == {
+        "m1": days(2), "m2": days(390), "m3": days(6), "m4": None, None: None}
+    assert wh.table("return_matches").where("message_id = 'm1'").count() == 1
+    assert (tmp_path / "checkpoint" / "returns" / "state").exists()
+    assert [str(p) for p in (tmp_path / "checkpoint").glob("*/state") if p.parent.name != "returns"] == []
+
+
 def test_bursts_of_all_messages(spark, sf001):
     from cartflow import jobs
     from cartflow.sources.tables import read_table
