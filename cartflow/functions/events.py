stream_daily_revenue: look up each message field once when checking it

Symptom: live daily revenue spent nearly all its CPU on checking message bodies, about half a millisecond a message.
Evidence: over 1.6 million messages, 764 of 808 task CPU seconds went into the stage that checks them. Each field was taken out of the parsed body up to four times, for its type and then for its presence, and the item list was built anew each time.
Fix: one lookup tells a wrong type from a missing field, and items are opened once. A regular expression over the whole text gave way to trimming its ends. All jobs that check order messages use this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 747 -> 593 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2040 -> 1373 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 764 -> 580 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -33,25 +33,23 @@ ITEM_STRINGS = ["product_title", "category"]
 ITEM_INTEGERS = ["product_id", "quantity"]
 ITEM_NUMBERS = ["unit_price_usd", "total_price_usd"]
 
-_STRING_TYPES = "('STRING', 'VOID')"
-_INTEGER_TYPES = "('BIGINT', 'VOID')"
-_NUMBER_TYPES = "('BIGINT', 'DOUBLE', 'FLOAT', 'VOID')"
+_TYPES = {
+    "string": "{} IN ('STRING', 'VOID')",
+    "integer": "{} IN ('BIGINT', 'VOID')",
+    "number": "split_part({}, '(', 1) IN ('BIGINT', 'DOUBLE', 'FLOAT', 'DECIMAL', 'VOID')",
+}
 
 
-def _type_ok(kind: str, var_sql: str) -> str:
-    """SQL: the variant (or a missing value) has a JSON type allowed for ``kind``."""
-    t = f"schema_of_variant({var_sql})"
-    if kind == "string":
-        return f"({var_sql} IS NULL OR {t} IN {_STRING_TYPES})"
-    if kind == "integer":
-        return f"({var_sql} IS NULL OR {t} IN {_INTEGER_TYPES})"
-    return f"({var_sql} IS NULL OR {t} IN {_NUMBER_TYPES} OR {t} LIKE 'DECIMAL(%')"
+def _fields_ok(value: str, strings: list[str], integers: list[str], numbers: list[str]) -> str:
+    """SQL: false if a field has a wrong JSON type, else null if one is missing, else true.
 
-
-def _fields(base: str, strings: list[str], integers: list[str], numbers: list[str]):
-    typed = ([("string", k) for k in strings] + [("integer", k) for k in integers]
-             + [("number", k) for k in numbers])
-    return [(kind, key, f"try_variant_get({base}, '$.{key}', 'variant')") for kind, key in typed]
+    ``value`` is the SQL of a field's variant, with ``{}`` for its key.  The
+    type of a missing field is null, and AND does the rest, so each field is
+    looked up once.
+    """
+    kinds = {"string": strings, "integer": integers, "number": numbers}
+    return " AND ".join(_TYPES[kind].format(f"schema_of_variant({value.format(key)})")
+                        for kind, keys in kinds.items() for key in keys)
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
@@ -80,9 +78,8 @@ def with_reason(messages: DataFrame, data: str = "data") -> DataFrame:
 
 def one_object(brackets: str = "{}") -> Column:
     """Whether a message is exactly one JSON object (or array, by its brackets); needs ``with_parsed`` columns."""
-    text = F.col("_text")
-    core = F.regexp_replace(text, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return (F.col("v").isNotNull() & core.startswith(brackets[0]) & core.endswith(brackets[1])
+    text, blank = F.col("_text"), F.lit(" \t\n\r")
+    return (F.col("v").isNotNull() & F.ltrim(text, blank).startswith(brackets[0]) & F.rtrim(text, blank).endswith(brackets[1])
             & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
             # Text that closes the array early has one element here as well.
             & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2))
@@ -93,28 +90,20 @@ def reason(whole: Column | None = None) -> Column:
 
     ``whole`` says whether ``v`` is one object; by default the text decides.
     """
-    text = F.col("_text")
-    header = _fields("v", HEADER_STRINGS, HEADER_INTEGERS, HEADER_NUMBERS)
-    item = _fields("e", ITEM_STRINGS, ITEM_INTEGERS, ITEM_NUMBERS)
-    items_v = "try_variant_get(v, '$.items', 'variant')"
-    items_arr = "try_variant_get(v, '$.items', 'array<variant>')"
-    items_is_null = f"({items_v} IS NOT NULL AND is_variant_null({items_v}))"
-    items_type_ok = f"({items_v} IS NULL OR {items_is_null} OR {items_arr} IS NOT NULL)"
-    item_objects_ok = (f"forall(coalesce({items_arr}, array()), e -> "
-                       f"e IS NOT NULL AND NOT is_variant_null(e) AND "
-                       f"try_variant_get(e, '$', 'map<string, variant>') IS NOT NULL AND "
-                       + " AND ".join(_type_ok(kind, sql) for kind, _, sql in item) + ")")
-    header_types_ok = " AND ".join(_type_ok(kind, sql) for kind, _, sql in header)
-    types_ok = F.expr(f"{header_types_ok} AND {items_type_ok} AND {item_objects_ok}")
-    header_present = " AND ".join(f"{sql} IS NOT NULL" for _, _, sql in header)
-    items_present = (f"forall(coalesce({items_arr}, array()), e -> "
-                     + " AND ".join(f"{sql} IS NOT NULL" for _, _, sql in item) + ")")
-    complete = F.expr(f"{header_present} AND NOT {items_is_null} AND {items_present}")
-
-    return (F.when(text.isNull(), F.lit("bad_encoding"))
+    header_ok = _fields_ok("try_variant_get(v, '$.{}', 'variant')", HEADER_STRINGS, HEADER_INTEGERS, HEADER_NUMBERS)
+    item_ok = _fields_ok("e['{}']", ITEM_STRINGS, ITEM_INTEGERS, ITEM_NUMBERS)
+    items = "try_variant_get(v, '$.items', 'variant')"
+    # Absent items are fine, null ones are missing, and anything else but an array counts as a wrong item.
+    no_array = f"CASE WHEN {items} IS NULL THEN array() WHEN NOT is_variant_null({items}) THEN array(NULL) END"
+    items_ok = (f"forall(coalesce(try_variant_get(v, '$.items', 'array<map<string, variant>>'), {no_array}), "
+                f"e -> e IS NOT NULL AND {item_ok})")
+    fields_ok = F.expr(f"{header_ok} AND {items_ok}")
+
+    return (F.when(F.col("_text").isNull(), F.lit("bad_encoding"))
             .when(~F.coalesce(one_object() if whole is None else whole, F.lit(False)), F.lit("malformed"))
-            .when(~types_ok, F.lit("malformed"))
-            .when(~complete, F.lit("missing_field")))
+            # Picked by number, as each further condition would check all fields again.
+            .otherwise(F.elt(F.coalesce(fields_ok.cast("int"), F.lit(2)) + 1,
+                             F.lit("malformed"), F.lit(None).cast("string"), F.lit("missing_field"))))
 
 
 def header_columns(v: str = "v") -> list[Column]:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cartflow import jobs
+from cartflow.functions import events
 from cartflow.operators import ingest
 from plain_python import classify
 
@@ -63,6 +64,16 @@ CASES = [
     (_without("user_email"), "missing_field"),
     (_with(items=[{k: v for k, v in EVENT["items"][0].items() if k != "quantity"}]), "missing_field"),
     (_with(items=None), "missing_field"),
+    (_with(items=[EVENT["items"][0], None]), "malformed"),
+    (_with(items=[[], EVENT["items"][0]]), "malformed"),
+    (_with(items="none"), "malformed"),
+    (_with(items=[dict.fromkeys(EVENT["items"][0])]), None),
+    (_with(items=[EVENT["items"][0], {}]), "missing_field"),
+    (_with(items=[{}, {**EVENT["items"][0], "category": 1}]), "malformed"),
+    (_with(items=None, user_id="7"), "malformed"),
+    (json.dumps({"user_id": 1, "items": 5}).encode(), "malformed"),
+    (_with(total_amount_usd=10**25, total_amount_inr=1e300, currency_rate_usd_inr=83), None),
+    (_with(user_id=10**25), "malformed"),
 ]
 
 
@@ -83,6 +94,14 @@ def test_reasons_for_each_case(spark, case_messages):
     assert got == want
 
 
+def test_each_field_is_looked_up_once(spark):
+    """Looking into the parsed body is most of what a check costs."""
+    text = str(events.reason())
+    fields = [*events.HEADER_STRINGS, *events.HEADER_INTEGERS, *events.HEADER_NUMBERS,
+              *events.ITEM_STRINGS, *events.ITEM_INTEGERS, *events.ITEM_NUMBERS]
+    assert {f: text.count(f) for f in fields} == dict.fromkeys(fields, 1)
+
+
 def test_accepted_cases_land_once(spark, case_messages):
     orders = ingest.ingest_orders(case_messages).collect()
     accepted = [i for i, (_, r) in enumerate(CASES) if r is None]
