stream_refresh_marts: sum each KPI from one reading of a batch

Symptom: keeping the marts current read the landed items six times and the landed headers four times for one batch.
Evidence: 4.2 million rows read for 0.16 million messages. Each KPI read its input once for its sums and once for its orders, and the product dimension read all items again.
Fix: values are summed per order first, which gives sums and orders together, and the product dimension takes its rows from the stored product totals. A landing batch is kept in memory without the texts of accepted messages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 965 -> 792 s, shuffle 1.37 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 2.92 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3751 -> 2512 s, shuffle 8.47 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 34.51 -> 17.12 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 992 -> 789 s, shuffle 1.37 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 2.92 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -64,13 +64,15 @@ def add_to_totals(new: DataFrame, earlier: DataFrame, totals: DataFrame | None,
     """``totals`` plus the sums of ``new`` and its distinct orders per key.
 
     An order counts once per key, so not again where ``earlier`` has it.
-    Null keys form a group like any other.
+    Null keys form a group like any other.  Summing per order first gives
+    both the sums and the orders from one reading of ``new``.
     """
-    seen = new.select(*keys, "order_id", F.lit(False).alias("seen")).unionByName(
-        earlier.select(*keys, "order_id", F.lit(True).alias("seen")))
-    first = seen.where("order_id IS NOT NULL").groupBy(*keys, "order_id").agg(F.max("seen").alias("seen")).where("NOT seen")
-    parts = new.select(*keys, *values, F.lit(0).cast("bigint").alias("orders")).unionByName(
-        first.select(*keys, F.lit(1).cast("bigint").alias("orders")), allowMissingColumns=True)
+    rows = new.select(*keys, "order_id", *values, F.lit(1).alias("found")).unionByName(
+        earlier.select(*keys, "order_id", F.lit(2).alias("found")), allowMissingColumns=True)
+    # found: 1 for an order that only the new rows have, 2 for one that only the earlier rows have, 3 for both
+    per_order = rows.groupBy(*keys, "order_id").agg(*[F.sum(c).alias(c) for c in values], F.bit_or("found").alias("found"))
+    parts = per_order.where("found != 2").select(
+        *keys, *values, F.expr("order_id IS NOT NULL AND found = 1").cast("bigint").alias("orders"))
     if totals is not None:
         parts = parts.unionByName(totals)
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in [*values, "orders"]])
@@ -109,14 +111,13 @@ def update_marts(wh: Warehouse, key: str, batch_id: int) -> None:
     if not first:
         own = f"{key}/{batch_id}"
         orders, items = all_orders.where(F.expr(PART) == own), all_items.where(F.expr(PART) == own)
-        ids = orders.select("order_id").union(items.select("order_id")).distinct()
+        ids = orders.select("order_id").distinct()  # those of the items too, as each comes with its header
         old_orders = all_orders.where(F.expr(PART) != own).join(ids, "order_id", "left_semi").checkpoint()
         old_items = all_items.where(F.expr(PART) != own).join(ids, "order_id", "left_semi").checkpoint()
         # Names of landing batches, of which there are as many as folders.
         parts = [own, *(r[0] for r in old_orders.selectExpr(PART).distinct().collect())]
     _store_fact(wh, all_orders, all_items, parts)
     _add_rows(wh, orders.select("user_id", "user_name", "user_email", "user_city"), "dim_customers", first)
-    _add_rows(wh, items.select("product_id", "product_title", "category"), "dim_products", first)
     for kpi, (keys, values, columns) in KPIS.items():
         if kpi == "kpi_daily_revenue":
             new, earlier = _day_values(staged_orders(orders)), _day_values(staged_orders(old_orders))
@@ -126,6 +127,8 @@ def update_marts(wh: Warehouse, key: str, batch_id: int) -> None:
         folder = batch_folder(f"mart_totals/{kpi}", key, batch_id)
         add_to_totals(new, earlier, totals, keys, values).write.mode("overwrite").parquet(wh.path(folder))
         wh.replace(wh.table(folder).selectExpr(*keys, *columns), kpi)
+        if kpi == "kpi_top_products":  # it has a row for each product combination
+            _add_rows(wh, wh.table(folder).select(*keys), "dim_products", first)
 
 
 def stream_refresh_marts(message_stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
